@@ -83,19 +83,19 @@ def distinct_lines(raw: DataFrame, strict: bool = True) -> DataFrame:
     return passing_lines(raw, strict=strict).dropDuplicates(list(LINE_COLUMNS))
 
 
-def quantity_caps(lines: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
-    """Per non-null SKU: line count, interpolated ``q`` quantile cap, max and lines above it.
+def sku_caps(lines: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
+    """Per SKU (the null code included): line count, interpolated ``q`` quantile cap, max and lines above it.
 
     With sorted quantities x0..x(n-1) and p = q(n-1) the cap is
     x(floor p) + (p - floor p)(x(floor p + 1) - x(floor p)). The quantiles
     are read from cumulative counts of distinct quantities, so the work per
     SKU is bounded by its number of distinct quantities.
     """
-    counts = (
-        lines.filter(F.col("stock_code").isNotNull())
-        .groupBy("stock_code", "quantity")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    # The null-code group is kept here and dropped at the end: filtering first
+    # would push below the de-duplication and stop the cleaning plan from
+    # sharing one de-duplication shuffle between its two branches. A null
+    # code never matches the equi-join that applies the caps.
+    counts = lines.groupBy("stock_code", "quantity").agg(F.count(F.lit(1)).alias("cnt"))
     by_sku = Window.partitionBy("stock_code")
     running = by_sku.orderBy("quantity").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n = F.col("n_lines")
@@ -120,13 +120,26 @@ def quantity_caps(lines: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
     )
 
 
+def quantity_caps(lines: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
+    """Per non-null SKU: line count, interpolated ``q`` quantile cap, max and lines above it."""
+    return sku_caps(lines, q).filter(F.col("stock_code").isNotNull())
+
+
 def capped_lines(raw: DataFrame, q: float = CAP_QUANTILE, strict: bool = True) -> DataFrame:
     """Distinct lines with their SKU cap, original and capped quantity and revenue."""
     lines = distinct_lines(raw, strict=strict)
-    caps = quantity_caps(lines, q).select("stock_code", "cap")
-    joined = join_per_key(lines, caps, ["stock_code"], "left")
+    # Join on a key that is never null, (code or '', code is null), so that no
+    # "code is not null" filter is inferred into the caps branch; both
+    # branches then share one de-duplication shuffle. Null codes are never capped.
+    def keyed(df):
+        return df.withColumn("_code", F.coalesce(F.col("stock_code"), F.lit(""))).withColumn(
+            "_null_code", F.col("stock_code").isNull()
+        )
+
+    caps = keyed(sku_caps(lines, q)).select("_code", "_null_code", "cap")
+    joined = join_per_key(keyed(lines), caps, ["_code", "_null_code"], "left").drop("_code", "_null_code")
     original = F.col("original_quantity")
-    anomaly = F.coalesce(original > F.col("cap"), F.lit(False))
+    anomaly = F.col("stock_code").isNotNull() & F.coalesce(original > F.col("cap"), F.lit(False))
     capped = F.when(anomaly, F.rint(F.col("cap")).cast("long")).otherwise(original)
     return (
         joined.withColumnRenamed("quantity", "original_quantity")

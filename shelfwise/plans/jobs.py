@@ -65,11 +65,20 @@ def summarize(features_df: DataFrame, holdout: DataFrame, fc: DataFrame, top: Da
     )
 
 
+def fitted_models(feats: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Holdout predictions and forecasts of the per-SKU models, checkpointed.
+
+    Several results read the model output; the checkpoint fits each SKU's
+    model once instead of once per reader.
+    """
+    ensure_checkpoint_dir(feats.sparkSession)
+    return forecast.boosted_model_output(feats, horizon).checkpoint()
+
+
 def boosted_run(tx: DataFrame, n_top: int = N_TOP, horizon: int = HORIZON):
     top, series = chosen_series(tx, n_top)
     feats = features.forecast_features(series)
-    output = forecast.boosted_model_output(feats, horizon)
-    return top, series, feats, output
+    return top, series, feats, fitted_models(feats, horizon)
 
 
 def rolling_run(tx: DataFrame, n_top: int = N_TOP, horizon: int = HORIZON):
@@ -212,7 +221,7 @@ def catalogue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted model per SKU of the whole catalogue with a span of at least 44 days."""
     series = sales.daily_sku_demand(shared_cleaned(spark, data_dir))
     feats = features.forecast_features(series)
-    output = forecast.boosted_model_output(feats, HORIZON)
+    output = fitted_models(feats, HORIZON)
     return summarize(feats, forecast.holdout_predictions(output), forecast.model_forecast(output), None)
 
 

@@ -217,11 +217,21 @@ elasticity AS (
            END AS elasticity
     FROM weekly GROUP BY stock_code
 ),
-cur_price AS (
+price_sums AS (
     SELECT stock_code, CAST(count(*) AS BIGINT) AS lines,
-           CAST(round_even(sum(unit_price) / count(*), 2) AS DECIMAL(18,2)) AS current_price
+           CAST(sum(CAST(unit_price * 10000 AS HUGEINT)) AS HUGEINT) AS s4
     FROM cleaned WHERE stock_code IS NOT NULL GROUP BY stock_code
 ),
+cur_price AS (
+    -- exact half-even rounding of the rational mean s4 / (10000 n) to hundredths
+    SELECT stock_code, lines,
+           CAST(CAST(s4 // (100 * lines)
+                     + CASE WHEN 2 * (s4 % (100 * lines)) > 100 * lines THEN 1
+                            WHEN 2 * (s4 % (100 * lines)) < 100 * lines THEN 0
+                            ELSE (s4 // (100 * lines)) % 2 END AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2))
+               AS current_price
+    FROM price_sums
+),
 advice AS (
     SELECT p.stock_code, CAST(coalesce(e.weeks, 0) AS BIGINT) AS weeks, p.current_price, e.elasticity,
            CASE WHEN e.elasticity IS NULL THEN 0.0 WHEN e.elasticity < -1 THEN -3.0

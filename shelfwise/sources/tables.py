@@ -21,6 +21,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input has fewer splits than cores.
+
+    A small export stored as one file is read by one task, which would then
+    do all the per-row parsing alone. Large inputs already arrive in many
+    splits and pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, optionally selecting named columns."""
     df = spark.read.parquet(table_path(data_dir, name))
@@ -32,12 +45,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
 
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales export, one row per invoice line."""
-    return read_table(spark, data_dir, "invoice_lines", RAW_COLUMNS)
+    return spread(read_table(spark, data_dir, "invoice_lines", RAW_COLUMNS))
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw review feed (replayed deliveries included)."""
-    return read_table(spark, data_dir, "product_reviews", REVIEW_COLUMNS)
+    return spread(read_table(spark, data_dir, "product_reviews", REVIEW_COLUMNS))
 
 
 def read_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
