@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning, customers, features, forecast, inventory, pricing, reviews, sales
+from shelfwise.operators import approx, cleaning, customers, features, forecast, inventory, pricing, reviews, sales
+from shelfwise.plans import analysis
 from shelfwise.plans.store import materialize, read_table_or_none, write_table
 from shelfwise.session import ensure_checkpoint_dir, fresh_key, stable_key, work_path
 from shelfwise.sources.tables import read_invoice_lines, read_lexicon, read_reviews, read_stock_counts
@@ -407,3 +408,60 @@ def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh = reviews.distinct_reviews(feed).join(current.select("review_id"), "review_id", "left_anti")
         write_table(fresh.select(*current.columns), path, mode="append")
     return reviews.distinct_reviews(spark.read.parquet(path))
+
+
+# ---------------------------------------------------------------- approximate profiles
+
+def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_dataset_profile(cleaned(spark, data_dir))
+
+
+def approx_quantity_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_quantity_caps(cleaning.distinct_lines(read_invoice_lines(spark, data_dir)))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(cleaned(spark, data_dir), N_TOP)
+
+
+# ---------------------------------------------------------------- whole runs, summary and exports
+
+def _analysis_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return analysis.analysis_tables(
+        read_invoice_lines(spark, data_dir),
+        read_reviews(spark, data_dir),
+        read_lexicon(spark, data_dir),
+        work_path(spark, "analysis", stable_key(data_dir), "runs", fresh_key()),
+        analysis.AnalysisParams(),
+    )
+
+
+def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every analysis on one export with the standard parameters; returns the headline row."""
+    return analysis.run_analysis(
+        read_invoice_lines(spark, data_dir),
+        read_reviews(spark, data_dir),
+        read_lexicon(spark, data_dir),
+        work_path(spark, "analysis", stable_key(data_dir)),
+        analysis.AnalysisParams(),
+    )
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysis_tables(spark, data_dir)["executive_summary"]
+
+
+def report_display_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.report_display_tables(_analysis_tables(spark, data_dir))
+
+
+def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the analysis and export its report tables under the shared work folder."""
+    return analysis.export_results(_analysis_tables(spark, data_dir), work_path(spark, "exports", stable_key(data_dir)))
+
+
+def reload_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the report tables, then read them back with declared schemas and check them."""
+    root = work_path(spark, "exports", stable_key(data_dir))
+    analysis.export_results(_analysis_tables(spark, data_dir), root).collect()
+    return analysis.reload_results(spark, root)
