@@ -125,9 +125,13 @@ def quantity_caps(lines: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
     return sku_caps(lines, q).filter(F.col("stock_code").isNotNull())
 
 
-def capped_lines(raw: DataFrame, q: float = CAP_QUANTILE, strict: bool = True) -> DataFrame:
-    """Distinct lines with their SKU cap, original and capped quantity and revenue."""
-    lines = distinct_lines(raw, strict=strict)
+def apply_caps(lines: DataFrame, caps: DataFrame) -> DataFrame:
+    """Cap distinct lines with per-SKU caps and price them.
+
+    ``caps`` holds ``stock_code`` and ``cap`` (one row per code; the null code
+    may be present and is ignored). Adds ``original_quantity``, ``cap`` and
+    ``is_bulk_anomaly``; ``quantity`` becomes the capped quantity.
+    """
     # Join on a key that is never null, (code or '', code is null), so that no
     # "code is not null" filter is inferred into the caps branch; both
     # branches then share one de-duplication shuffle. Null codes are never capped.
@@ -136,7 +140,7 @@ def capped_lines(raw: DataFrame, q: float = CAP_QUANTILE, strict: bool = True) -
             "_null_code", F.col("stock_code").isNull()
         )
 
-    caps = keyed(sku_caps(lines, q)).select("_code", "_null_code", "cap")
+    caps = keyed(caps.select("stock_code", "cap")).select("_code", "_null_code", "cap")
     joined = join_per_key(keyed(lines), caps, ["_code", "_null_code"], "left").drop("_code", "_null_code")
     original = F.col("original_quantity")
     anomaly = F.col("stock_code").isNotNull() & F.coalesce(original > F.col("cap"), F.lit(False))
@@ -149,6 +153,12 @@ def capped_lines(raw: DataFrame, q: float = CAP_QUANTILE, strict: bool = True) -
     )
 
 
+def capped_lines(raw: DataFrame, q: float = CAP_QUANTILE, strict: bool = True) -> DataFrame:
+    """Distinct lines with their SKU cap, original and capped quantity and revenue."""
+    lines = distinct_lines(raw, strict=strict)
+    return apply_caps(lines, sku_caps(lines, q))
+
+
 def clean_transactions(raw: DataFrame, q: float = CAP_QUANTILE, strict: bool = True) -> DataFrame:
     """Cleaned, de-duplicated, capped and priced invoice lines.
 
