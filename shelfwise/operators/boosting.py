@@ -66,20 +66,22 @@ class BoostedTrees:
         pred = np.full(n, self.base)
         for t in range(T):
             grad = pred - y
-            rows = np.flatnonzero(rng.random(n) < p.subsample)
+            in_sample = rng.random(n) < p.subsample
             cols = np.sort(rng.choice(n_feat, size=n_cols, replace=False))
-            g, b = grad[rows], bins[rows][:, cols]
-            node = np.zeros(len(rows), dtype=np.int64)
+            # Every row is routed through the tree as it grows, so the new
+            # tree's predictions are known without a separate pass; only
+            # sampled rows feed the histograms and leaf weights.
+            node = np.zeros(n, dtype=np.int64)
             for depth in range(p.max_depth):
                 first, width = 2**depth - 1, 2**depth
-                # Rows that stopped at a shallower leaf keep a node id below ``first``.
                 live = node >= first
-                if not live.any():
+                fit_rows = live & in_sample
+                if not fit_rows.any():
                     break
-                local = node[live] - first
-                idx = (local[:, None] * len(cols) + np.arange(len(cols))[None, :]) * n_bins + b[live]
+                local = node[fit_rows] - first
+                idx = (local[:, None] * len(cols) + np.arange(len(cols))[None, :]) * n_bins + bins[fit_rows][:, cols]
                 size = width * len(cols) * n_bins
-                G = np.bincount(idx.ravel(), weights=np.repeat(g[live], len(cols)), minlength=size)
+                G = np.bincount(idx.ravel(), weights=np.repeat(grad[fit_rows], len(cols)), minlength=size)
                 H = np.bincount(idx.ravel(), minlength=size).astype(np.float64)
                 G = G.reshape(width, len(cols), n_bins).cumsum(axis=2)
                 H = H.reshape(width, len(cols), n_bins).cumsum(axis=2)
@@ -96,26 +98,15 @@ class BoostedTrees:
                     self.threshold[t, nid] = cuts[cols[fi]][cut + 1]
                     self.is_leaf[t, nid] = False
                 moving = live & ~self.is_leaf[t, node]
-                x = X[rows[moving], self.feature[t, node[moving]]]
+                x = X[moving, self.feature[t, node[moving]]]
                 left = x < self.threshold[t, node[moving]]
                 node[moving] = np.where(left, 2 * node[moving] + 1, 2 * node[moving] + 2)
-            sums = np.bincount(node, weights=g, minlength=n_nodes)
-            counts = np.bincount(node, minlength=n_nodes).astype(np.float64)
+            sums = np.bincount(node[in_sample], weights=grad[in_sample], minlength=n_nodes)
+            counts = np.bincount(node[in_sample], minlength=n_nodes).astype(np.float64)
             self.value[t] = -p.learning_rate * sums / (counts + lam)
-            pred += self._predict_tree(t, X)
+            pred += self.value[t, node]
         return self
 
-    def _predict_tree(self, t: int, X: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(X), dtype=np.int64)
-        for _ in range(self.params.max_depth):
-            inner = ~self.is_leaf[t, node]
-            if not inner.any():
-                break
-            x = X[np.arange(len(X)), self.feature[t, node]]
-            child = np.where(x < self.threshold[t, node], 2 * node + 1, 2 * node + 2)
-            node = np.where(inner, child, node)
-        return self.value[t, node]
-
     def predict(self, X: np.ndarray) -> np.ndarray:
         X = np.atleast_2d(np.asarray(X, dtype=np.float64))
         T = self.params.n_trees

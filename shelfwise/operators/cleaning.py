@@ -141,7 +141,9 @@ def apply_caps(lines: DataFrame, caps: DataFrame) -> DataFrame:
         )
 
     caps = keyed(caps.select("stock_code", "cap")).select("_code", "_null_code", "cap")
-    joined = join_per_key(keyed(lines), caps, ["_code", "_null_code"], "left").drop("_code", "_null_code")
+    joined = join_per_key(
+        keyed(lines), caps, ["_code", "_null_code"], "left", salt_columns=["invoice_no", "invoice_ts"]
+    ).drop("_code", "_null_code")
     original = F.col("original_quantity")
     anomaly = F.col("stock_code").isNotNull() & F.coalesce(original > F.col("cap"), F.lit(False))
     capped = F.when(anomaly, F.rint(F.col("cap")).cast("long")).otherwise(original)

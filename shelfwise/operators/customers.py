@@ -17,6 +17,7 @@ DEFAULT_K = 4
 DEFAULT_STARTS = 10
 DEFAULT_SEED = 42
 MAX_ITER = 100
+POINTS_PER_PARTITION = 200_000
 
 VIP, LOYAL, AT_RISK, OCCASIONAL = "vip", "loyal", "at_risk", "occasional"
 MEASURES = ("recency", "frequency", "monetary")
@@ -75,12 +76,16 @@ def fit_segments(scaled: DataFrame, k: int = DEFAULT_K, starts: int = DEFAULT_ST
                  partitions: int | None = None, max_iter: int = MAX_ITER):
     """Best of ``starts`` MLlib k-means fits (lowest within-segment sum of squares).
 
-    The points are hash-partitioned by customer and sorted within
-    partitions first, so the fit does not depend on how the input arrived.
+    The points are hash-partitioned by customer into a number of partitions
+    set by the customer count, and sorted within partitions, so the fit does
+    not depend on how the input arrived or on the cluster's size; each
+    iteration is one pass over partitions of ``POINTS_PER_PARTITION`` points.
     Returns ``(model, points)`` with ``points`` persisted for reuse.
     """
-    spark = scaled.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        customers_n = scaled.select(F.count(F.lit(1))).first()[0]
+        partitions = max(1, -(-customers_n // POINTS_PER_PARTITION))
+    parts = partitions
     points = (
         _assemble(scaled.select("customer_id", *Z_COLUMNS))
         .repartition(parts, "customer_id")

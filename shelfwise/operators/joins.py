@@ -27,16 +27,17 @@ _SALT = "__salt"
 
 
 def join_per_key(lines: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left",
-                 buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                 buckets: int = DEFAULT_SALT_BUCKETS, salt_columns: Sequence[str] | None = None) -> DataFrame:
     """Join a one-row-per-key table onto line rows, splitting hot keys.
 
     ``per_key`` must hold at most one row per key. Null keys never match.
+    The salt hashes ``salt_columns`` (default: every column); any columns that
+    vary within a key spread it evenly.
     """
     if buckets <= 1:
         return lines.join(per_key, list(keys), how)
-    salted_lines = lines.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(buckets)).cast("int")
-    )
+    salt_from = [F.col(c) for c in (salt_columns or lines.columns)]
+    salted_lines = lines.withColumn(_SALT, F.pmod(F.xxhash64(*salt_from), F.lit(buckets)).cast("int"))
     salted_keys = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_lines.join(salted_keys, [*keys, _SALT], how).drop(_SALT)
 
