@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators import cleaning, customers, features, forecast, inventory, pricing, reviews, sales
+from shelfwise.operators import cleaning, customers, forecast, inventory, pricing, reviews, sales
+from shelfwise.plans import stages
 from shelfwise.plans.report import display_tables, executive_summary
 from shelfwise.session import ensure_checkpoint_dir, fresh_key
 
@@ -82,45 +83,21 @@ def analysis_tables(raw: DataFrame, review_feed: DataFrame, lexicon: DataFrame,
     tx = _save(cleaning.clean_transactions(raw), f"{run_dir}/clean_transactions")
     out["clean_transactions"] = tx
     out["cleaning_profile"] = _save(cleaning.cleaning_profile(raw, tx), f"{run_dir}/cleaning_profile")
-    top = _save(sales.top_products(tx, params.n_top), f"{run_dir}/top_products")
-    out["top_products"] = top
-    lines = sales.lines_for_products(tx, top, params.n_top)
-    series = sales.daily_sku_demand(lines)
-    feats = features.forecast_features(series)
-    model = _save(forecast.boosted_model_output(feats, params.horizon), f"{run_dir}/_model_output")
-    holdout, fc = forecast.holdout_predictions(model), forecast.model_forecast(model)
-    baseline = features.baseline_holdout_error(feats).select("stock_code", "mae_baseline")
-    best = top.join(
-        sales.top_product_codes(top).withColumnRenamed("best_rank", "product_rank"), ["stock_code", "product_rank"]
-    ).select("stock_code", "description", "total_units")
-    summary = (
-        feats.select("stock_code").distinct()
-        .join(forecast.model_error(holdout), "stock_code", "left")
-        .join(baseline, "stock_code", "left")
-        .join(forecast.mean_forecast(fc), "stock_code", "left")
-        .join(best, "stock_code", "left")
-        .select("stock_code", "description", "total_units", "mae_model", "mae_baseline", "avg_daily_forecast")
+    fc = stages.demand_forecast(tx, params.n_top, params.horizon, stages.BOOSTED)
+    out["top_products"] = _save(fc.products, f"{run_dir}/top_products")
+    out["forecast_summary"] = _save(fc.summary, f"{run_dir}/forecast_summary")
+    out["sku_forecast"] = _save(fc.forecast, f"{run_dir}/sku_forecast")
+    out["inventory_plan"] = _save(stages.stock_policy(fc), f"{run_dir}/inventory_plan")
+    out["pricing_plan"] = _save(
+        stages.price_advice(tx, out["top_products"], params.n_top), f"{run_dir}/pricing_plan"
     )
-    out["forecast_summary"] = _save(summary, f"{run_dir}/forecast_summary")
-    out["sku_forecast"] = _save(fc, f"{run_dir}/sku_forecast")
-    eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
-    out["inventory_plan"] = _save(
-        inventory.inventory_plan(features.demand_stats(eligible), out["forecast_summary"]),
-        f"{run_dir}/inventory_plan",
-    )
-    advice = pricing.pricing_advice(
-        pricing.current_price(lines), pricing.price_elasticity(pricing.weekly_price_quantity(lines))
-    )
-    out["pricing_plan"] = _save(pricing.pricing_plan(top, advice), f"{run_dir}/pricing_plan")
     rfm = _save(customers.customer_rfm(tx), f"{run_dir}/customer_rfm")
     out["customer_rfm"] = rfm
-    scaled = customers.scaled_rfm(rfm)
-    model_k, points = customers.fit_segments(scaled, params.k)
-    assigned = customers.assign_segments(model_k, points)
-    segmented = _save(customers.customer_segments(rfm, assigned), f"{run_dir}/customer_segments")
-    points.unpersist()
-    out["customer_segments"] = segmented
-    out["segment_personas"] = _save(customers.segment_personas(segmented), f"{run_dir}/segment_personas")
+    seg = stages.customer_segments(rfm, params.k)
+    out["customer_segments"] = _save(seg.segmented, f"{run_dir}/customer_segments")
+    out["segment_personas"] = _save(
+        customers.segment_personas(out["customer_segments"]), f"{run_dir}/segment_personas"
+    )
     out["review_sentiment"] = _save(reviews.score_reviews(review_feed, lexicon), f"{run_dir}/review_sentiment")
     share = reviews.positive_share(out["review_sentiment"])
     out["executive_summary"] = _save(

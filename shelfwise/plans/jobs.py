@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import approx, cleaning, customers, features, forecast, inventory, pricing, reviews, sales
-from shelfwise.plans import analysis
+from shelfwise.plans import analysis, stages
 from shelfwise.plans.store import materialize, read_table_or_none, write_table
 from shelfwise.session import ensure_checkpoint_dir, fresh_key, stable_key, work_path
 from shelfwise.sources.tables import read_invoice_lines, read_lexicon, read_reviews, read_stock_counts
@@ -37,57 +37,18 @@ def shared_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(spark, data_dir).checkpoint()
 
 
-def chosen_series(tx: DataFrame, n_top: int = N_TOP) -> tuple[DataFrame, DataFrame]:
-    """(top products, gap-filled daily series of their codes)."""
-    top = sales.top_products(tx, n_top)
-    lines = sales.lines_for_products(tx, top, n_top)
-    return top, sales.daily_sku_demand(lines)
+def _boosted(spark: SparkSession, data_dir: str) -> stages.DemandForecast:
+    return stages.demand_forecast(shared_cleaned(spark, data_dir), N_TOP, HORIZON, stages.BOOSTED)
 
 
-def _best_ranked(top: DataFrame) -> DataFrame:
-    """Description and units of each code's best-ranked top-products row."""
-    best = sales.top_product_codes(top).withColumnRenamed("best_rank", "product_rank")
-    return top.join(best, ["stock_code", "product_rank"]).select("stock_code", "description", "total_units")
+def _rolling(spark: SparkSession, data_dir: str) -> stages.DemandForecast:
+    return stages.demand_forecast(shared_cleaned(spark, data_dir), N_TOP, HORIZON, stages.ROLLING_MEAN)
 
 
-def summarize(features_df: DataFrame, holdout: DataFrame, fc: DataFrame, top: DataFrame | None,
-              exact_rolling: bool = False) -> DataFrame:
-    """forecast_summary rows from a model's holdout predictions and forecast."""
-    skus = features_df.select("stock_code").distinct()
-    out = (
-        skus.join(forecast.model_error(holdout, exact_rolling), "stock_code", "left")
-        .join(features.baseline_holdout_error(features_df).select("stock_code", "mae_baseline"), "stock_code", "left")
-        .join(forecast.mean_forecast(fc), "stock_code", "left")
-    )
-    if top is None:
-        return out.select("stock_code", "mae_model", "mae_baseline", "avg_daily_forecast")
-    return out.join(_best_ranked(top), "stock_code", "left").select(
-        "stock_code", "description", "total_units", "mae_model", "mae_baseline", "avg_daily_forecast"
-    )
-
-
-def fitted_models(feats: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Holdout predictions and forecasts of the per-SKU models, checkpointed.
-
-    Several results read the model output; the checkpoint fits each SKU's
-    model once instead of once per reader.
-    """
-    ensure_checkpoint_dir(feats.sparkSession)
-    return forecast.boosted_model_output(feats, horizon).checkpoint()
-
-
-def boosted_run(tx: DataFrame, n_top: int = N_TOP, horizon: int = HORIZON):
-    top, series = chosen_series(tx, n_top)
-    feats = features.forecast_features(series)
-    return top, series, feats, fitted_models(feats, horizon)
-
-
-def rolling_run(tx: DataFrame, n_top: int = N_TOP, horizon: int = HORIZON):
-    top, series = chosen_series(tx, n_top)
-    feats = features.forecast_features(series)
-    eligible_series = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
-    fc = forecast.rolling_mean_forecast(eligible_series, horizon)
-    return top, series, feats, fc
+def _top_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = shared_cleaned(spark, data_dir)
+    top = sales.top_products(tx, N_TOP)
+    return sales.daily_sku_demand(sales.lines_for_products(tx, top, N_TOP))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -156,63 +117,51 @@ def daily_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features and forecasts
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, series = chosen_series(shared_cleaned(spark, data_dir))
-    return features.forecast_features(series)
+    return features.forecast_features(_top_series(spark, data_dir))
 
 
 def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, series = chosen_series(shared_cleaned(spark, data_dir))
-    return features.forecast_eligibility(series)
+    return features.forecast_eligibility(_top_series(spark, data_dir))
 
 
 def baseline_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, series = chosen_series(shared_cleaned(spark, data_dir))
-    return features.baseline_holdout_error(features.forecast_features(series))
+    return features.baseline_holdout_error(features.forecast_features(_top_series(spark, data_dir)))
 
 
 def demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, series = chosen_series(shared_cleaned(spark, data_dir))
-    feats = features.forecast_features(series)
-    eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
-    return features.demand_stats(eligible)
+    return features.demand_stats(_rolling(spark, data_dir).eligible_series)
 
 
 def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, series = chosen_series(shared_cleaned(spark, data_dir))
-    feats = features.forecast_features(series)
-    eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
-    return features.recent_history(eligible)
+    return features.recent_history(_rolling(spark, data_dir).eligible_series)
 
 
 def rolling_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling_run(shared_cleaned(spark, data_dir))[3]
+    return _rolling(spark, data_dir).forecast
 
 
 def forecast_summary_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    top, _, feats, fc = rolling_run(shared_cleaned(spark, data_dir))
-    return summarize(feats, forecast.rolling_mean_holdout(feats), fc, top, exact_rolling=True)
+    return _rolling(spark, data_dir).summary
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.holdout_predictions(boosted_run(shared_cleaned(spark, data_dir))[3])
+    return _boosted(spark, data_dir).holdout
 
 
 def sku_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.model_forecast(boosted_run(shared_cleaned(spark, data_dir))[3])
+    return _boosted(spark, data_dir).forecast
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    top, _, feats, output = boosted_run(shared_cleaned(spark, data_dir))
-    return summarize(feats, forecast.holdout_predictions(output), forecast.model_forecast(output), top)
+    return _boosted(spark, data_dir).summary
 
 
 def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, series, feats, output = boosted_run(shared_cleaned(spark, data_dir))
-    eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
-    history = features.recent_history(eligible).select(
+    fc = _boosted(spark, data_dir)
+    history = features.recent_history(fc.eligible_series).select(
         "stock_code", "ds", F.lit("history").alias("kind"), F.col("units").cast("double").alias("units")
     )
-    future = forecast.model_forecast(output).select(
+    future = fc.forecast.select(
         "stock_code", "ds", F.lit("forecast").alias("kind"), F.col("forecast_units").alias("units")
     )
     return history.unionByName(future)
@@ -220,38 +169,25 @@ def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted model per SKU of the whole catalogue with a span of at least 44 days."""
-    series = sales.daily_sku_demand(shared_cleaned(spark, data_dir))
-    feats = features.forecast_features(series)
-    output = fitted_models(feats, HORIZON)
-    return summarize(feats, forecast.holdout_predictions(output), forecast.model_forecast(output), None)
+    return stages.catalogue_forecast(shared_cleaned(spark, data_dir), HORIZON, stages.BOOSTED).summary
 
 
 # ---------------------------------------------------------------- inventory
 
-def _rolling_inventory(spark: SparkSession, data_dir: str, stock: DataFrame | None = None) -> DataFrame:
-    top, series, feats, fc = rolling_run(shared_cleaned(spark, data_dir))
-    summary = summarize(feats, forecast.rolling_mean_holdout(feats), fc, top, exact_rolling=True)
-    eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
-    return inventory.inventory_plan(features.demand_stats(eligible), summary, stock)
-
-
 def inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    top, series, feats, output = boosted_run(shared_cleaned(spark, data_dir))
-    summary = summarize(feats, forecast.holdout_predictions(output), forecast.model_forecast(output), top)
-    eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
-    return inventory.inventory_plan(features.demand_stats(eligible), summary)
+    return stages.stock_policy(_boosted(spark, data_dir))
 
 
 def inventory_plan_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rolling_inventory(spark, data_dir)
+    return stages.stock_policy(_rolling(spark, data_dir))
 
 
 def stock_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.stock_at_risk(_rolling_inventory(spark, data_dir))
+    return inventory.stock_at_risk(inventory_plan_rolling_mean(spark, data_dir))
 
 
 def stock_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.stock_risk_counts(_rolling_inventory(spark, data_dir))
+    return inventory.stock_risk_counts(inventory_plan_rolling_mean(spark, data_dir))
 
 
 def current_stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,16 +200,12 @@ def current_stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_with_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stock = inventory.latest_stock_counts(read_stock_counts(spark, data_dir))
-    return _rolling_inventory(spark, data_dir, stock)
+    return stages.stock_policy(_rolling(spark, data_dir), stock)
 
 
 def catalogue_inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = sales.daily_sku_demand(shared_cleaned(spark, data_dir))
-    feats = features.forecast_features(series)
-    eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
-    fc = forecast.rolling_mean_forecast(eligible, HORIZON)
-    summary = forecast.mean_forecast(fc)
-    return inventory.inventory_plan(features.demand_stats(eligible), summary)
+    fc = stages.catalogue_forecast(shared_cleaned(spark, data_dir), HORIZON, stages.ROLLING_MEAN)
+    return stages.stock_policy(fc)
 
 
 # ---------------------------------------------------------------- pricing
@@ -290,32 +222,25 @@ def current_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.current_price(cleaned(spark, data_dir))
 
 
-def _pricing_plan(tx: DataFrame, n_top: int = N_TOP) -> DataFrame:
-    top = sales.top_products(tx, n_top)
-    lines = sales.lines_for_products(tx, top, n_top)
-    advice = pricing.pricing_advice(
-        pricing.current_price(lines), pricing.price_elasticity(pricing.weekly_price_quantity(lines))
-    )
-    return pricing.pricing_plan(top, advice)
+def _pricing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = shared_cleaned(spark, data_dir)
+    return stages.price_advice(tx, sales.top_products(tx, N_TOP), N_TOP)
 
 
 def pricing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pricing_plan(shared_cleaned(spark, data_dir))
+    return _pricing_plan(spark, data_dir)
 
 
 def estimable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.estimable_prices(_pricing_plan(shared_cleaned(spark, data_dir)))
+    return pricing.estimable_prices(_pricing_plan(spark, data_dir))
 
 
 def pricing_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.pricing_overview(_pricing_plan(shared_cleaned(spark, data_dir)))
+    return pricing.pricing_overview(_pricing_plan(spark, data_dir))
 
 
 def catalogue_pricing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = shared_cleaned(spark, data_dir)
-    return pricing.pricing_advice(
-        pricing.current_price(tx), pricing.price_elasticity(pricing.weekly_price_quantity(tx))
-    )
+    return stages.catalogue_price_advice(shared_cleaned(spark, data_dir))
 
 
 # ---------------------------------------------------------------- customers
@@ -328,33 +253,22 @@ def scaled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.scaled_rfm(customers.customer_rfm(cleaned(spark, data_dir)))
 
 
-def _segments(spark: SparkSession, data_dir: str, k: int = K):
-    """(rfm, scaled, segment assignment) with the RFM table cut from the cleaning lineage."""
-    rfm = materialize(
-        customers.customer_rfm(cleaned(spark, data_dir)), work_path(spark, "rfm", fresh_key())
-    )
-    scaled = customers.scaled_rfm(rfm)
-    model, points = customers.fit_segments(scaled, k)
-    assigned = materialize(
-        customers.assign_segments(model, points), work_path(spark, "segments", fresh_key())
-    )
-    points.unpersist()
-    return rfm, scaled, assigned
+def _segments(spark: SparkSession, data_dir: str, k: int = K) -> stages.CustomerSegments:
+    rfm = materialize(customers.customer_rfm(cleaned(spark, data_dir)), work_path(spark, "rfm", fresh_key()))
+    return stages.customer_segments(rfm, k)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm, _, assigned = _segments(spark, data_dir)
-    return customers.customer_segments(rfm, assigned)
+    return _segments(spark, data_dir).segmented
 
 
 def segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scaled, assigned = _segments(spark, data_dir)
-    return customers.segment_centroids(scaled, assigned)
+    seg = _segments(spark, data_dir)
+    return customers.segment_centroids(seg.scaled, seg.assignment)
 
 
 def segment_personas(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm, _, assigned = _segments(spark, data_dir)
-    return customers.segment_personas(customers.customer_segments(rfm, assigned))
+    return _segments(spark, data_dir).personas
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
