@@ -97,3 +97,20 @@ def fill_calendar_gaps(daily: DataFrame) -> DataFrame:
 def daily_sku_demand(tx: DataFrame) -> DataFrame:
     """Gap-filled daily units per SKU from its own first to its own last sale day."""
     return fill_calendar_gaps(daily_units(tx))
+
+
+def monthly_sales(tx: DataFrame) -> DataFrame:
+    """Per calendar month (its first day): revenue, units, lines, invoices and customers.
+
+    The sales trend behind the dashboard's overview; distinct counts are exact.
+    """
+    return (
+        tx.groupBy(F.trunc(F.to_date("invoice_ts"), "month").alias("month"))
+        .agg(
+            F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+            F.sum("quantity").cast("long").alias("units"),
+            F.count(F.lit(1)).cast("long").alias("lines"),
+            F.countDistinct("invoice_no").cast("long").alias("invoices"),
+            F.countDistinct("customer_id").cast("long").alias("customers"),
+        )
+    )

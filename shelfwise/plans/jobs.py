@@ -106,6 +106,10 @@ def lines_for_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.lines_for_products(tx, sales.top_products(tx, N_TOP), N_TOP)
 
 
+def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_sales(cleaned(spark, data_dir))
+
+
 def daily_total_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_total_demand(cleaned(spark, data_dir))
 

@@ -415,6 +415,14 @@ LEFT JOIN d ON d.ds = CAST(g.x AS DATE)
 WHERE span.f IS NOT NULL
 """
 
+MONTHLY_SALES_SQL = CLEANED_LINES_CTE + """
+x AS (SELECT 1)
+SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, CAST(sum(revenue) AS DECIMAL(38,4)) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM cleaned GROUP BY 1
+"""
+
 DAILY_SKU_DEMAND_SQL = CLEANED_LINES_CTE + "x AS (SELECT 1) SELECT * FROM sku_series"
 
 FORECAST_FEATURES_SQL = _TOP_FEATURES + "x AS (SELECT 1) SELECT * FROM ff"
