@@ -30,6 +30,7 @@ MIN_HORIZON, MAX_HORIZON = 7, 30
 MODEL_OUTPUT_SCHEMA = (
     "stock_code string, kind string, step int, ds date, units double, prediction double"
 )
+MODEL_PARTITIONS_PER_CORE = 4
 KIND_HOLDOUT = "holdout"
 KIND_FORECAST = "forecast"
 
@@ -157,7 +158,9 @@ def boosted_model_output(features: DataFrame, horizon: int = DEFAULT_HORIZON,
     # adaptive execution would fold it into very few tasks. An explicit
     # repartition on a hash bucket of the code is a fixed-size shuffle that is
     # never coalesced, and grouping by (bucket, code) reuses it.
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Several partitions per core even out the uneven work of hash buckets.
+    cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = MODEL_PARTITIONS_PER_CORE * cores
     return (
         features.select(*needed)
         .withColumn("_bucket", F.xxhash64("stock_code"))
