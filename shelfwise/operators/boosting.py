@@ -72,25 +72,31 @@ class BoostedTrees:
             # tree's predictions are known without a separate pass; only
             # sampled rows feed the histograms and leaf weights.
             node = np.zeros(n, dtype=np.int64)
+            # Per-tree bin offsets: feature slot j of the chosen columns occupies
+            # bins [j * n_bins, (j + 1) * n_bins) of a node's histogram.
+            tree_bins = bins[:, cols] + (np.arange(len(cols)) * n_bins)[None, :]
             for depth in range(p.max_depth):
                 first, width = 2**depth - 1, 2**depth
                 live = node >= first
                 fit_rows = live & in_sample
                 if not fit_rows.any():
                     break
-                local = node[fit_rows] - first
-                idx = (local[:, None] * len(cols) + np.arange(len(cols))[None, :]) * n_bins + bins[fit_rows][:, cols]
-                size = width * len(cols) * n_bins
+                per_node = len(cols) * n_bins
+                idx = (node[fit_rows] - first)[:, None] * per_node + tree_bins[fit_rows]
+                size = width * per_node
                 G = np.bincount(idx.ravel(), weights=np.repeat(grad[fit_rows], len(cols)), minlength=size)
                 H = np.bincount(idx.ravel(), minlength=size).astype(np.float64)
                 G = G.reshape(width, len(cols), n_bins).cumsum(axis=2)
                 H = H.reshape(width, len(cols), n_bins).cumsum(axis=2)
-                g_tot, h_tot = G[:, :, -1:], H[:, :, -1:]
-                gain = G**2 / (H + lam) + (g_tot - G) ** 2 / (h_tot - H + lam) - g_tot**2 / (h_tot + lam)
-                gain[(H < mcw) | (h_tot - H < mcw)] = -np.inf
-                flat = gain.reshape(width, -1)
+                g_tot, h_tot = G[:, :1, -1:], H[:, :1, -1:]
+                h_right = h_tot - H
+                # Children's score; the parent's term is the same for every split of a node.
+                score = G * G / (H + lam) + (g_tot - G) ** 2 / (h_right + lam)
+                score[(H < mcw) | (h_right < mcw)] = -np.inf
+                flat = score.reshape(width, -1)
                 best = flat.argmax(axis=1)
-                best_gain = flat[np.arange(width), best]
+                parent = (g_tot * g_tot / (h_tot + lam)).reshape(width)
+                best_gain = flat[np.arange(width), best] - parent
                 for k in np.flatnonzero(best_gain > 1e-6):
                     nid = first + k
                     fi, cut = divmod(int(best[k]), n_bins)
