@@ -27,27 +27,39 @@ from shelfwise.plans.store import read_table_or_none, write_table
 from shelfwise.schema import CLEAN_COLUMNS, LINE_COLUMNS
 
 
+# The lines table is partitioned by a hash bucket of the code, so a merge reads
+# only the buckets of the codes its batch touches.
+SKU_BUCKETS = 256
+_BUCKET = "sku_bucket"
+
+
+def _bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn(_BUCKET, F.pmod(F.xxhash64("stock_code"), F.lit(SKU_BUCKETS)).cast("int"))
+
+
 def _same_line(left: DataFrame, right: DataFrame):
     return [left[c].eqNullSafe(right[c]) for c in LINE_COLUMNS]
 
 
 def merge_batch(spark: SparkSession, root: str, batch_raw: DataFrame, q: float = CAP_QUANTILE) -> None:
     """Merge one batch of raw lines; fails, writing nothing, when a kept line's date does not parse."""
-    batch = distinct_lines(batch_raw).persist()
+    batch = _bucket(distinct_lines(batch_raw)).persist()
     try:
         batch.select(F.count(F.lit(1))).collect()  # applies the row rules and date checks before any write
-        touched = batch.select("stock_code").distinct()
+        touched = batch.select(_BUCKET, "stock_code").distinct()
+        buckets = touched.select(_BUCKET).distinct()
         existing = read_table_or_none(spark, f"{root}/lines")
         if existing is None:
             fresh = batch
         else:
-            nearby = existing.join(touched, existing["stock_code"].eqNullSafe(touched["stock_code"]), "left_semi")
+            nearby = existing.join(buckets, _BUCKET, "left_semi")
             fresh = batch.join(nearby, _same_line(batch, nearby), "left_anti")
-        write_table(fresh.select(*LINE_COLUMNS), f"{root}/lines", mode="append")
-        lines = spark.read.parquet(f"{root}/lines")
-        affected = lines.join(touched, lines["stock_code"].eqNullSafe(touched["stock_code"]), "left_semi")
+        write_table(fresh.select(*LINE_COLUMNS, _BUCKET), f"{root}/lines", mode="append", partition_by=[_BUCKET])
+        lines = spark.read.parquet(f"{root}/lines").join(buckets, _BUCKET, "left_semi")
+        affected = lines.join(touched, [lines[_BUCKET] == touched[_BUCKET],
+                                        lines["stock_code"].eqNullSafe(touched["stock_code"])], "left_semi")
         version = time.time_ns()
-        caps = sku_caps(affected, q).filter(F.col("stock_code").isNotNull()).select(
+        caps = sku_caps(affected.select(*LINE_COLUMNS), q).filter(F.col("stock_code").isNotNull()).select(
             "stock_code", "cap", F.lit(version).alias("version")
         )
         write_table(caps, f"{root}/caps", mode="append")
@@ -57,7 +69,7 @@ def merge_batch(spark: SparkSession, root: str, batch_raw: DataFrame, q: float =
 
 def cleaned_table(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned lines after all merges so far."""
-    lines = spark.read.parquet(f"{root}/lines")
+    lines = spark.read.parquet(f"{root}/lines").select(*LINE_COLUMNS)
     caps = read_table_or_none(spark, f"{root}/caps")
     if caps is None:
         caps = spark.createDataFrame([], "stock_code string, cap double, version long")
