@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import approx, cleaning, customers, features, forecast, inventory, pricing, reviews, sales
 from shelfwise.plans import analysis, stages
-from shelfwise.plans.store import materialize, read_table_or_none, write_table
+from shelfwise.plans.store import materialize, write_table
 from shelfwise.session import ensure_checkpoint_dir, fresh_key, stable_key, work_path
 from shelfwise.sources.tables import read_invoice_lines, read_lexicon, read_reviews, read_stock_counts
 
@@ -316,16 +316,9 @@ def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the review feed into the reviews table keyed by review id and return the table."""
-    path = work_path(spark, "reviews_table", stable_key(data_dir))
-    feed = read_reviews(spark, data_dir)
-    current = read_table_or_none(spark, path)
-    merged = reviews.merge_reviews(current, feed)
-    if current is None:
-        write_table(merged, path, mode="append")
-    else:
-        fresh = reviews.distinct_reviews(feed).join(current.select("review_id"), "review_id", "left_anti")
-        write_table(fresh.select(*current.columns), path, mode="append")
-    return reviews.distinct_reviews(spark.read.parquet(path))
+    path = work_path(spark, "reviews_by_day", stable_key(data_dir))
+    reviews.upsert_reviews(spark, path, read_reviews(spark, data_dir))
+    return reviews.read_reviews_table(spark, path)
 
 
 # ---------------------------------------------------------------- approximate profiles
