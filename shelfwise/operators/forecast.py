@@ -135,11 +135,12 @@ def fit_and_forecast_sku(pdf: pd.DataFrame, horizon: int, params: BoostParams) -
 
 
 def boosted_model_output(features: DataFrame, horizon: int = DEFAULT_HORIZON,
-                         params: BoostParams = BoostParams()) -> DataFrame:
+                         params: BoostParams = BoostParams(), skus: int | None = None) -> DataFrame:
     """Holdout predictions and forecasts of one boosted model per SKU.
 
     ``features`` are the rows of ``forecast_features``. Each group holds one
     SKU's daily rows, so its size is bounded by the SKU's calendar span.
+    ``skus``, when known, caps the number of partitions.
     Rows of kind ``holdout`` carry the true units and the unfloored
     prediction; rows of kind ``forecast`` carry the step and the floored
     prediction.
@@ -158,9 +159,12 @@ def boosted_model_output(features: DataFrame, horizon: int = DEFAULT_HORIZON,
     # adaptive execution would fold it into very few tasks. An explicit
     # repartition on a hash bucket of the code is a fixed-size shuffle that is
     # never coalesced, and grouping by (bucket, code) reuses it.
-    # Several partitions per core even out the uneven work of hash buckets.
+    # Several partitions per core even out the uneven work of hash buckets;
+    # with ``skus`` known there are never more partitions than models.
     cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     parts = MODEL_PARTITIONS_PER_CORE * cores
+    if skus is not None:
+        parts = max(1, min(parts, skus))
     return (
         features.select(*needed)
         .withColumn("_bucket", F.xxhash64("stock_code"))

@@ -8,7 +8,7 @@ These are the building blocks a team composes over its own sources:
   reorder point, cover and status per forecast product;
 * ``price_advice(tx, products)``: current price, elasticity and the
   recommended move per ranked product;
-* ``customer_segments(tx, k)``: RFM, k-means segments and personas;
+* ``customer_segments(rfm, k)``: scaled RFM, k-means segments and personas;
 * ``review_scores(reviews, lexicon, products, n)``: scores and the product
   each review is about.
 """
@@ -69,18 +69,22 @@ def forecast_summary(feats: DataFrame, holdout: DataFrame, fc: DataFrame, produc
 def fitted_models(feats: DataFrame, horizon: int = forecast.DEFAULT_HORIZON) -> DataFrame:
     """The boosted model output, checkpointed so each SKU's model is fitted once."""
     ensure_checkpoint_dir(feats.sparkSession)
-    return forecast.boosted_model_output(feats, horizon).checkpoint()
+    skus = feats.select("stock_code").distinct().count()
+    return forecast.boosted_model_output(feats, horizon, skus=skus).checkpoint()
 
 
 def forecast_from_series(series: DataFrame, products: DataFrame | None, horizon: int = forecast.DEFAULT_HORIZON,
                          model: str = BOOSTED) -> DemandForecast:
     """Forecast every code of a gap-filled daily series that has enough history."""
-    feats = features.forecast_features(series)
     if model == BOOSTED:
+        # Checkpointed: the model pass, its partition count and the baseline errors all read it.
+        ensure_checkpoint_dir(series.sparkSession)
+        feats = features.forecast_features(series).checkpoint()
         output = fitted_models(feats, horizon)
         holdout, fc = forecast.holdout_predictions(output), forecast.model_forecast(output)
         summary = forecast_summary(feats, holdout, fc, products)
     elif model == ROLLING_MEAN:
+        feats = features.forecast_features(series)
         eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
         holdout = forecast.rolling_mean_holdout(feats)
         fc = forecast.rolling_mean_forecast(eligible, horizon)
