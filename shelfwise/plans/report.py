@@ -25,7 +25,7 @@ def executive_summary(profile: DataFrame, risk_counts: DataFrame, overview: Data
             "Cleaned %s of %s raw invoice lines (%s%% removed as cancellations, invalid or repeated lines); "
             "%s bulk-order lines were capped.",
             F.format_number("rows_after_cleaning", 0), F.format_number("rows_in", 0),
-            F.coalesce(F.col("pct_removed").cast("string"), F.lit("n/a")),
+            or_na("pct_removed"),
             F.format_number("anomalies_capped", 0),
         ),
     )
@@ -33,11 +33,11 @@ def executive_summary(profile: DataFrame, risk_counts: DataFrame, overview: Data
         profile, 2, "coverage",
         F.format_string(
             "Sales run from %s to %s across %s countries, %s customers and %s products, totalling %s in revenue.",
-            F.coalesce(F.col("first_date").cast("string"), F.lit("n/a")),
-            F.coalesce(F.col("last_date").cast("string"), F.lit("n/a")),
+            or_na("first_date"),
+            or_na("last_date"),
             F.format_number("n_countries", 0), F.format_number("n_customers", 0),
             F.format_number("n_products", 0),
-            F.coalesce(F.format_number(F.rint(F.col("total_revenue").cast("double")), 0), F.lit("n/a")),
+            or_na(F.format_number(F.rint(F.col("total_revenue").cast("double")), 0)),
         ),
     )
     stock = _sentence(
@@ -54,8 +54,8 @@ def executive_summary(profile: DataFrame, risk_counts: DataFrame, overview: Data
             "Price elasticity could be estimated for %d of %d priced products; recommended changes range "
             "from %s%% to %s%%.",
             "with_elasticity", "skus_priced",
-            F.coalesce(F.format_string("%+.0f", "min_change_pct"), F.lit("n/a")),
-            F.coalesce(F.format_string("%+.0f", "max_change_pct"), F.lit("n/a")),
+            or_na("min_change_pct", "%+.0f"),
+            or_na("max_change_pct", "%+.0f"),
         ),
     )
     vip_line = _sentence(
@@ -69,7 +69,7 @@ def executive_summary(profile: DataFrame, risk_counts: DataFrame, overview: Data
         share, 6, "sentiment",
         F.format_string(
             "%s of %d scored reviews are positive.",
-            F.coalesce(F.format_string("%.0f%%", "positive_pct"), F.lit("n/a")), "reviews",
+            or_na("positive_pct", "%.0f%%"), "reviews",
         ),
     )
     return cleaning.unionByName(coverage).unionByName(stock).unionByName(pricing).unionByName(
@@ -82,14 +82,14 @@ def shorten(col, width: int):
     return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width - 1), F.lit("…"))).otherwise(c)
 
 
-def signed_percent(col):
+def or_na(col, fmt: str = "%s"):
+    """Formatted text, or 'n/a' for null (``format_string`` would print null as text)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.format_string("%+.0f%%", c), F.lit("n/a"))
+    return F.when(c.isNull(), F.lit("n/a")).otherwise(F.format_string(fmt, c))
 
 
-def or_na(col, fmt: str = "%s"):
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.format_string(fmt, c), F.lit("n/a"))
+def signed_percent(col):
+    return or_na(col, "%+.0f%%")
 
 
 STATUS_LABELS = {"understock": "Understock risk", "overstock": "Overstock risk", "healthy": "Healthy"}
