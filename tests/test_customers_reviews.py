@@ -75,7 +75,7 @@ LEX = [("good", "word", 1.9), ("bad", "word", -2.4), ("love", "word", 3.0), ("ve
        ("slightly", "booster", -0.293), ("not", "negation", None), ("isn't", "negation", None)]
 
 
-def _reference_score(text):
+def _brute_force_score(text):
     """Brute-force rule application, written directly from the scoring rules."""
     if text is None:
         return 0.0
@@ -121,7 +121,7 @@ def test_scores_follow_the_rules(spark):
     got = {r.review_id: r for r in reviews.score_reviews(feed.unionByName(feed), lex).collect()}
     assert len(got) == len(TEXTS)
     for i, t in enumerate(TEXTS):
-        expected = _reference_score(t)
+        expected = _brute_force_score(t)
         assert got[i].compound == pytest.approx(round(expected, 3), abs=1e-12), t
         label = "Positive" if expected > 0.2 else "Negative" if expected < -0.2 else "Neutral"
         assert got[i].sentiment == label, t
