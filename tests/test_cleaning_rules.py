@@ -94,3 +94,26 @@ def test_profile_on_empty_input(spark):
     profile = cleaning.cleaning_profile(raw, cleaning.clean_transactions(raw)).collect()[0]
     assert profile.rows_in == 1 and profile.rows_after_cleaning == 0 and profile.n_customers == 0
     assert profile.first_date is None and profile.total_revenue is None and profile.pct_removed == 100.0
+
+
+def test_caps_match_a_brute_force_quantile_on_random_skus(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    rows, expected = [], {}
+    for s in range(60):
+        n = int(rng.integers(1, 40))
+        qs = rng.integers(1, 50, n) * rng.choice([1, 1, 1, 100], n)  # a few bulk orders per code
+        code = f"SKU{s:03d}"
+        for i, q in enumerate(qs):
+            rows.append({"stock_code": code, "quantity": int(q), "invoice_no": f"{s}-{i}"})
+        cap = float(np.quantile(qs, 0.995, method="linear"))
+        expected[code] = (n, cap, int(qs.max()), int((qs > cap).sum()))
+    from tests.rows import raw_lines
+
+    got = {r.stock_code: r for r in cleaning.quantity_caps(cleaning.distinct_lines(raw_lines(spark, rows))).collect()}
+    assert set(got) == set(expected)
+    for code, (n, cap, top, above) in expected.items():
+        r = got[code]
+        assert (r.n_lines, r.max_quantity, r.anomalies) == (n, top, above), code
+        assert r.cap == pytest.approx(cap, rel=1e-12, abs=1e-9), code
