@@ -217,6 +217,19 @@ def cleaning_profile(raw: DataFrame, tx: DataFrame) -> DataFrame:
     )
 
 
+def lenient_cleaning_profile(raw: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
+    """The cleaning record when kept lines with an unreadable invoice time are dropped, not fatal.
+
+    Same columns as ``cleaning_profile`` plus ``unreadable_dates``: the raw
+    lines that pass the row rules but whose time does not parse.
+    """
+    tx = clean_transactions(raw, q, strict=False)
+    unreadable = raw.select(
+        F.count_if(row_issue().isNull() & ~invoice_time_is_valid("invoice_date"))
+    ).scalar()
+    return cleaning_profile(raw, tx).withColumn("unreadable_dates", unreadable.cast("long"))
+
+
 def raw_line_issue_counts(raw: DataFrame, tx: DataFrame) -> DataFrame:
     """Rows per cleaning outcome: three row rules, duplicates, kept, and capped (six rows)."""
     require_columns(raw, RAW_COLUMNS, "invoice_lines")

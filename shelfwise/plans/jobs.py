@@ -68,6 +68,10 @@ def cleaning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_profile(raw, cleaning.clean_transactions(raw))
 
 
+def lenient_cleaning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.lenient_cleaning_profile(read_invoice_lines(spark, data_dir))
+
+
 def raw_line_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_invoice_lines(spark, data_dir)
     return cleaning.raw_line_issue_counts(raw, cleaning.clean_transactions(raw))

@@ -352,6 +352,28 @@ SELECT n_in.rows_in, count(*) FILTER (WHERE is_bulk_anomaly) AS anomalies_capped
 FROM cleaned, n_in GROUP BY n_in.rows_in
 """
 
+LENIENT_CLEANING_PROFILE_SQL = CLEANED_LINES_CTE.replace(
+    "strptime(invoice_date, '%m/%d/%Y %H:%M') AS invoice_ts",
+    "try_strptime(invoice_date, '%m/%d/%Y %H:%M') AS invoice_ts",
+).replace(
+    "FROM kept\n),\nlines AS (SELECT DISTINCT * FROM converted)",
+    "FROM kept\n),\nlines AS (SELECT DISTINCT * FROM converted WHERE invoice_ts IS NOT NULL)",
+) + """
+n_in AS (SELECT count(*) AS rows_in FROM invoice_lines),
+bad AS (SELECT count(*) AS unreadable_dates FROM kept
+        WHERE NOT coalesce(regexp_full_match(invoice_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+                           AND try_strptime(invoice_date, '%m/%d/%Y %H:%M') IS NOT NULL, false))
+SELECT n_in.rows_in, count(*) FILTER (WHERE is_bulk_anomaly) AS anomalies_capped, count(*) AS rows_after_cleaning,
+       n_in.rows_in - count(*) AS rows_removed,
+       round_even(CAST(n_in.rows_in - count(*) AS DOUBLE) * 100 / CAST(n_in.rows_in AS DOUBLE) * 100, 0) / 100
+           AS pct_removed,
+       CAST(min(invoice_ts) AS DATE) AS first_date, CAST(max(invoice_ts) AS DATE) AS last_date,
+       count(DISTINCT customer_id) AS n_customers, count(DISTINCT stock_code) AS n_products,
+       count(DISTINCT country) AS n_countries, count(DISTINCT invoice_no) AS n_invoices,
+       CAST(round_even(sum(revenue), 2) AS DECIMAL(38,2)) AS total_revenue, any_value(bad.unreadable_dates) AS unreadable_dates
+FROM cleaned, n_in, bad GROUP BY n_in.rows_in
+"""
+
 RAW_LINE_ISSUE_COUNTS_SQL = CLEANED_LINES_CTE + """
 x AS (SELECT 1)
 SELECT 'missing_customer' AS issue, (SELECT count(*) FROM raw_issue WHERE issue = 'missing_customer') AS rows

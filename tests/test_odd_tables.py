@@ -31,3 +31,15 @@ def test_review_ids_are_unique_after_replays(spark, data_root):
     d = f"{data_root}/odd"
     scored = jobs.review_sentiment(spark, d)
     assert scored.count() == scored.select("review_id").distinct().count()
+
+
+def test_lenient_profile_counts_unreadable_dates(spark, data_root):
+    from tests.conftest import assert_same_rows, duck_run
+    from shelfwise.plans import jobs_sql
+
+    d = f"{data_root}/odd"
+    got = jobs.lenient_cleaning_profile(spark, d)
+    row = got.collect()[0]
+    assert row.unreadable_dates == jobs.invoice_date_check(spark, d).filter("would_be_kept").count()
+    assert row.rows_after_cleaning > 0
+    assert_same_rows(got.toPandas(), duck_run(jobs_sql.LENIENT_CLEANING_PROFILE_SQL, d))
