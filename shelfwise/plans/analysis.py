@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +68,8 @@ def latest_run(spark: SparkSession, output_root: str, kind: str) -> str | None:
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{output_root}/{COMMITS}")
         row = commits.filter(F.col("kind") == kind).orderBy(F.desc("committed_at"), F.desc("run_id")).first()
-    except Exception as exc:  # a root with no commits yet
-        if "PATH_NOT_FOUND" in str(exc):
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):  # a root with no commits yet
             return None
         raise
     return None if row is None else f"{output_root}/runs/{row['run_id']}"
