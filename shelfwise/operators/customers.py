@@ -44,6 +44,48 @@ def customer_rfm(tx: DataFrame) -> DataFrame:
     )
 
 
+REPEAT_WINDOWS = (30, 60, 90)
+
+
+def repeat_purchase_rate(tx: DataFrame, windows=REPEAT_WINDOWS) -> DataFrame:
+    """Share of customers who buy again within each window of days after their first purchase.
+
+    A repeat is a different invoice whose first line is later than the
+    customer's first invoice and no more than ``window`` whole days (24-hour
+    periods) after it. Built from per-invoice and per-customer minimums; the
+    first purchase joins back to invoices through a salted join, so a
+    customer with a huge number of invoices is spread over several tasks.
+    """
+    from shelfwise.operators.joins import join_per_key
+
+    invoices = tx.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "invoice_no").agg(
+        F.min("invoice_ts").alias("ts")
+    )
+    first = invoices.groupBy("customer_id").agg(F.min("ts").alias("first_ts"))
+    later = join_per_key(invoices, first, ["customer_id"], "inner", salt_columns=["invoice_no"]).filter(
+        F.col("ts") > F.col("first_ts")
+    )
+    second = later.groupBy("customer_id").agg(
+        F.min(F.timestamp_diff("DAY", F.col("first_ts"), F.col("ts"))).alias("days_to_repeat")
+    )
+    per_customer = first.join(second, "customer_id", "left")
+    spark = tx.sparkSession
+    win = spark.createDataFrame([(int(w),) for w in windows], "window_days int")
+    counts = per_customer.agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.count_if(F.col("days_to_repeat") <= int(w)).alias(f"r{int(w)}") for w in windows],
+    )
+    repeat = F.coalesce(*[F.when(F.col("window_days") == int(w), counts.select(f"r{int(w)}").scalar())
+                          for w in windows])
+    customers_n = counts.select("customers").scalar()
+    return win.select(
+        "window_days",
+        customers_n.cast("long").alias("customers"),
+        repeat.cast("long").alias("repeat_customers"),
+        F.when(customers_n > 0, repeat * 100.0 / customers_n).alias("repeat_pct"),
+    )
+
+
 def scaled_rfm(rfm: DataFrame) -> DataFrame:
     """ln(1 + max(v, 0)) of each measure, centred and scaled by the population deviation.
 

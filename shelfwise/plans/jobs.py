@@ -257,6 +257,10 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_rfm(cleaned(spark, data_dir))
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repeat_purchase_rate(cleaned(spark, data_dir))
+
+
 def scaled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.scaled_rfm(customers.customer_rfm(cleaned(spark, data_dir)))
 

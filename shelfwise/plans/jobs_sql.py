@@ -518,6 +518,23 @@ SELECT stock_code, weeks, current_price, elasticity, change_pct, recommended_pri
 
 CUSTOMER_RFM_SQL = CLEANED_LINES_CTE + _RFM + "x AS (SELECT 1) SELECT * FROM rfm"
 
+REPEAT_PURCHASE_RATE_SQL = CLEANED_LINES_CTE + """
+inv AS (SELECT customer_id, invoice_no, min(invoice_ts) AS ts FROM cleaned GROUP BY ALL),
+firsts AS (SELECT customer_id, min(ts) AS first_ts FROM inv GROUP BY customer_id),
+per_customer AS (
+    SELECT f.customer_id,
+           (SELECT min((epoch_us(i.ts) - epoch_us(f.first_ts)) // 86400000000) FROM inv i
+            WHERE i.customer_id = f.customer_id AND i.ts > f.first_ts) AS days_to_repeat
+    FROM firsts f
+),
+w AS (SELECT unnest([30, 60, 90]) AS window_days)
+SELECT CAST(w.window_days AS INT) AS window_days, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE days_to_repeat <= w.window_days) AS BIGINT) AS repeat_customers,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE days_to_repeat <= w.window_days) * 100.0 / count(*) END
+           AS repeat_pct
+FROM w, per_customer GROUP BY w.window_days
+"""
+
 SCALED_RFM_SQL = CLEANED_LINES_CTE + _RFM + """
 logs AS (
     SELECT customer_id, ln(1 + greatest(CAST(recency AS DOUBLE), 0)) AS xr,
