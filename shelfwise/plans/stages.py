@@ -75,10 +75,17 @@ def fitted_models(feats: DataFrame, horizon: int = forecast.DEFAULT_HORIZON) ->
 
 def forecast_from_series(series: DataFrame, products: DataFrame | None, horizon: int = forecast.DEFAULT_HORIZON,
                          model: str = BOOSTED) -> DemandForecast:
-    """Forecast every code of a gap-filled daily series that has enough history."""
+    """Forecast every code of a gap-filled daily series that has enough history.
+
+    The series is checkpointed first: features, demand statistics, recent
+    history and the rolling forecast all read it.
+    """
+    if model not in (BOOSTED, ROLLING_MEAN):
+        raise ValueError(f"model must be '{BOOSTED}' or '{ROLLING_MEAN}', got {model!r}")
+    ensure_checkpoint_dir(series.sparkSession)
+    series = series.checkpoint()
     if model == BOOSTED:
         # Checkpointed: the model pass, its partition count and the baseline errors all read it.
-        ensure_checkpoint_dir(series.sparkSession)
         feats = features.forecast_features(series).checkpoint()
         output = fitted_models(feats, horizon)
         holdout, fc = forecast.holdout_predictions(output), forecast.model_forecast(output)
