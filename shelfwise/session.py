@@ -67,7 +67,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def stable_key(*values: str) -> str:
-    """A short stable name for a set of inputs, so reruns overwrite their own output."""
+    """A short stable name for a set of inputs, so reruns find the tables they appended to."""
     digest = hashlib.sha1("\x1f".join(values).encode("utf-8")).hexdigest()
     return digest[:16]
 
