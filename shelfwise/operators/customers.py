@@ -28,14 +28,16 @@ def customer_rfm(tx: DataFrame) -> DataFrame:
 
     Recency is measured against a snapshot one day after the latest line,
     counting whole 24-hour periods, so it is at least 1. The snapshot is a
-    scalar subquery, not a join.
+    scalar subquery over the per-customer aggregate itself (cleaned lines
+    always have a customer), so it shares that aggregate's stages instead of
+    scanning the lines again, and needs no join.
     """
-    snapshot = tx.select(F.max("invoice_ts") + F.expr("INTERVAL 1 DAY")).scalar()
     rfm = tx.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("invoice_ts").alias("last_ts"),
         F.countDistinct("invoice_no").alias("frequency"),
         F.sum("revenue").alias("monetary"),
     )
+    snapshot = rfm.select(F.max("last_ts") + F.expr("INTERVAL 1 DAY")).scalar()
     return rfm.select(
         "customer_id",
         F.timestamp_diff("DAY", F.col("last_ts"), snapshot).cast("long").alias("recency"),
