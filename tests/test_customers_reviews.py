@@ -142,3 +142,18 @@ def test_round_robin_assignment(spark):
     assert turned == ["P1", "P2", "P3", "P4", "P5", "P1", "P2", "P3"]
     none = reviews.assign_reviews(feed, top.limit(0), 5).filter(F.col("assigned_by") == "round_robin").collect()
     assert all(r.product_code is None for r in none)
+
+
+def test_centroid_costs_are_the_within_segment_sum_of_squares(spark, data_root):
+    from shelfwise.plans import jobs, stages
+
+    rfm = customers.customer_rfm(jobs.cleaned(spark, f"{data_root}/sf0.001")).checkpoint()
+    seg = stages.customer_segments(rfm, 4)
+    cent = customers.segment_centroids(seg.scaled, seg.assignment).toPandas().set_index("segment")
+    z = seg.scaled.join(seg.assignment, "customer_id").toPandas()
+    cols = ["z_recency", "z_frequency", "z_monetary"]
+    for s, group in z.groupby("segment"):
+        centre = group[cols].mean()
+        assert cent.loc[s, "customers"] == len(group)
+        assert cent.loc[s, "cost"] == pytest.approx(((group[cols] - centre) ** 2).to_numpy().sum(), rel=1e-9)
+        assert list(cent.loc[s, ["c_recency", "c_frequency", "c_monetary"]]) == pytest.approx(list(centre), rel=1e-9)
