@@ -31,6 +31,8 @@ from shelfwise.llm.words import Words, runs, slices
 from shelfwise.session import ship_package
 
 ANCHOR_WORDS = 10
+#: Anchors that a task packs at once, which bounds its memory.
+SENT_TOGETHER = 1_000_000
 
 _CHUNK = "part int, settled boolean, keys binary, docs binary, counts binary, places binary, codes binary, origins binary"
 _CHUNK_ARROW = pa.schema(
@@ -152,22 +154,30 @@ def repeated_windows(docs: DataFrame, width: int, anchors: Anchors, id_column: s
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            found, size = [], 0
             for row, buffer, offsets in slices(batch.column(2)):
                 words = Words(buffer, offsets)
                 hashes, at = runs(words.hashes(), words, ANCHOR_WORDS)
                 chosen, index = anchors(hashes, at, words)
                 at = at[chosen]
                 found.append((row + words.text_of_word()[at], words.place()[at], (hashes[chosen] << np.uint64(1)) | index.astype(np.uint64)))
-            doc, place, code = (np.concatenate(x) for x in zip(*found))
-            group = ((code >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
-            e = Entries(batch.column(0).to_numpy(), batch.column(1).to_numpy(), doc, place, code.astype(np.uint32))
-            hits, kept = _repeated(code)
-            alone = np.ones(len(code), bool)
-            alone[hits] = False
-            alone[kept] = True
-            rows = e.chunks(home(e.keys)[doc], True, hits) + e.chunks(group, False, np.flatnonzero(alone))
-            yield from _table(rows).to_batches()
+                size += len(at)
+                if size >= SENT_TOGETHER:
+                    yield from packed(keys, ids, found)
+                    found, size = [], 0
+            if found:
+                yield from packed(keys, ids, found)
+
+    def packed(keys: np.ndarray, ids: np.ndarray, found: list) -> list[pa.RecordBatch]:
+        doc, place, code = (np.concatenate(x) for x in zip(*found))
+        group = ((code >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+        e = Entries(keys, ids, doc, place, code.astype(np.uint32))
+        hits, kept = _repeated(code)
+        alone = np.ones(len(code), bool)
+        alone[hits] = False
+        alone[kept] = True
+        return _table(e.chunks(home(keys)[doc], True, hits) + e.chunks(group, False, np.flatnonzero(alone))).to_batches()
 
     def meet(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
