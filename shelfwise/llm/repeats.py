@@ -34,10 +34,10 @@ ANCHOR_WORDS = 10
 #: Anchors that a task packs at once, which bounds its memory.
 SENT_TOGETHER = 1_000_000
 
-_CHUNK = "part int, settled boolean, keys binary, docs binary, counts binary, places binary, codes binary, origins binary"
+_CHUNK = "part int, settled boolean, keys binary, docs binary, counts binary, gaps binary, codes binary, origins binary"
 _CHUNK_ARROW = pa.schema(
     [("part", pa.int32()), ("settled", pa.bool_())]
-    + [(name, pa.binary()) for name in ("keys", "docs", "counts", "places", "codes", "origins")]
+    + [(name, pa.binary()) for name in ("keys", "docs", "counts", "gaps", "codes", "origins")]
 )
 
 #: From the hashes of a slice's anchor-length runs, their first words and the words: which to send, and which are index entries.
@@ -45,13 +45,15 @@ Anchors = Callable[[np.ndarray, np.ndarray, Words], tuple[np.ndarray, np.ndarray
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """The bytes of all values, first bytes first: high bytes are mostly zero and compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """The values compressed, all first bytes first: high bytes are mostly zero and take little room."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _values(data: bytes, kind) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 class Entries:
@@ -73,11 +75,13 @@ class Entries:
         for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(order)]):
             heads = np.r_[0, np.flatnonzero(np.diff(doc[a:b])) + 1]
             own = doc[a:b][heads]
+            gaps = np.diff(self.place[order[a:b]], prepend=0)
+            gaps[heads] = self.place[order[a:b]][heads]
             rows.append({
                 "part": int(part[a]), "settled": settled,
                 "keys": self.keys[own].tobytes(), "docs": _planes(self.docs[own]),
                 "counts": _planes(np.diff(np.r_[heads, b - a]).astype(np.uint32)),
-                "places": _planes(self.place[order[a:b]].astype(np.uint32)),
+                "gaps": _planes(gaps.astype(np.uint32)),
                 "codes": b"" if settled else _planes(self.code[order[a:b]]),
                 "origins": b"" if self.origin is None or not len(self.origin) else _planes(self.origin[order[a:b]]),
             })
@@ -88,11 +92,13 @@ class Entries:
         """The entries of some chunk rows; one document may be listed once for each row."""
         join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
         counts = join([_values(r["counts"], np.uint32) for r in rows], np.uint32).astype(np.int64)
+        place = np.cumsum(join([_values(r["gaps"], np.uint32) for r in rows], np.int64))
+        place -= np.repeat(np.r_[0, place][np.cumsum(counts) - counts], counts)
         return cls(
             join([np.frombuffer(r["keys"], np.int64) for r in rows], np.int64),
             join([_values(r["docs"], np.int64) for r in rows], np.int64),
             np.repeat(np.arange(len(counts)), counts),
-            join([_values(r["places"], np.uint32) for r in rows], np.uint32).astype(np.int64),
+            place,
             join([_values(r["codes"], code_kind) for r in rows], code_kind) if code_kind else None,
             join([_values(r["origins"], np.int64) for r in rows if r["origins"]], np.int64),
         )
