@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     reach the driver.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.toDF("a", "b").where("a <> b").distinct()
+    edges = edges.toDF("a", "b").where("a <> b").distinct().checkpoint()
     seen = None
     while True:
         edges = _small_star(_large_star(edges).distinct()).distinct().checkpoint()
