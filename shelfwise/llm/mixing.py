@@ -27,6 +27,8 @@ WEIGHTS = (5, 2, 1)
 #: No source gives more than this many times its own size.
 MAX_PASSES = 3
 OUTPUT_SHARDS = 64
+#: Slots that are looked up together.
+SLOTS_IN_RUN = 65_536
 
 
 def count_words(text: Column) -> Column:
@@ -92,7 +94,11 @@ def _slots(sources: DataFrame, block: int, seed: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), pa.array(number)], names=["source", "shard", "block"])
 
     dealt = sources.mapInPandas(deal, "source string, blocks long, key long, shard int, begin long, n long").where("n > 0")
-    slots = dealt.repartition("source", "shard").select("source", F.explode(F.sequence("begin", F.col("begin") + F.col("n") - 1)).alias("slot"), "blocks", "key", "shard")
+    last = F.col("begin") + F.col("n") - 1
+    runs = dealt.select("source", F.explode(F.sequence("begin", last, F.lit(SLOTS_IN_RUN).cast("long"))).alias("low"), last.alias("last"), "blocks", "key", "shard")
+    # A few rows here stand for many slots: a fixed number of partitions keeps them apart.
+    runs = runs.repartition(group_count(sources.sparkSession), "source", "shard", "low")
+    slots = runs.select("source", F.explode(F.sequence("low", F.least("last", F.col("low") + SLOTS_IN_RUN - 1))).alias("slot"), "blocks", "key", "shard")
     return slots.mapInArrow(find, "source string, shard int, block long")
 
 
@@ -125,10 +131,10 @@ def draw_mix(rows: DataFrame, block: int, seed: int = 0) -> DataFrame:
     lies = laid.where("size > 0").select("source", "end", "size", F.explode(F.sequence(F.floor(begin / block), F.floor((F.col("end") - 1) / block))).alias("block"))
     first = F.greatest(F.lit(0), F.col("block") * block - F.col("end") + F.col("size"))
     last = F.least(F.col("size"), (F.col("block") + 1) * block - F.col("end") + F.col("size"))
-    uses = _slots(sources, block, seed).groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(F.count("*").alias("times"))
+    uses = _slots(sources, block, seed).groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(F.count("*").alias("times")).hint("merge")
     parts = (lies.join(uses, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
              .groupBy(F.col("source").alias("s"), F.col("end").alias("e"))
-             .agg(F.sort_array(F.collect_list(F.struct(first.alias("first"), (last - first).alias("n"), F.coalesce("times", F.lit(0)).alias("times")))).alias("parts")))
+             .agg(F.sort_array(F.collect_list(F.struct(first.alias("first"), (last - first).alias("n"), F.coalesce("times", F.lit(0)).alias("times")))).alias("parts"))).hint("merge")
     taken = F.aggregate(F.coalesce("parts", F.array()), F.lit(0).cast("long"), lambda held, p: held + p["n"] * p["times"])
     totals = sources.select(F.col("source").alias("t"), "source_size", "target")
     return (laid.join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("end") == F.col("e")) & (F.col("size") > 0), "left")
