@@ -93,7 +93,7 @@ class ToxicityModel:
         return docs.withColumn("score", probability(F.col(text_column)))
 
 
-def _logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, width: int, l2: float = 1.0, steps: int = 300):
+def _logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, width: int, l2: float = 0.1, steps: int = 300):
     """Weights and intercept of a regularised logistic regression, by accelerated gradient steps."""
     n = len(label)
     share = np.bincount(row, value * value, n).max(initial=0) + 1
@@ -122,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     agreed = (labels.groupBy(F.col(id_column).alias("id")).agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
               .where("toxic = most").select("id", "toxic"))
     texts_by_id = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    marked = texts_by_id.join(agreed, "id").select("id", "toxic", "text")
+    marked = texts_by_id.join(agreed.hint("merge"), "id").select("id", "toxic", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 1 << FEATURE_BITS), np.int32)
