@@ -21,9 +21,11 @@ from shelfwise.llm.words import Words, slices
 from shelfwise.session import ship_package
 
 #: Pieces are packed in groups that hold about so many documents, each group by one task.
-DOCS_PER_GROUP = 16_384
+DOCS_PER_GROUP = 8_192
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
+#: Words tokenized at once; a tokenizer holds about a kilobyte for each.
+TOKENIZED_TOGETHER = 8_192
 
 
 class WordIds:
@@ -61,11 +63,12 @@ class WordIds:
                 self.forget()
                 return self.of(words)
             text = words.buffer.tobytes()
-            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([text[a:b].decode() for a, b in spans], add_special_tokens=False)]
+            spans = [text[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())]
+            found = [np.array(e.ids, np.uint32) for i in range(0, len(spans), TOKENIZED_TOGETHER)
+                     for e in self.tokenizer.encode_batch_fast(spans[i : i + TOKENIZED_TOGETHER], add_special_tokens=False)]
             length = np.array([len(x) for x in found], np.int64)
             start = len(self.ids) + np.r_[0, np.cumsum(length)[:-1]]
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
+            self.ids = np.concatenate([self.ids, *found])
             place = at[new]
             self.known = np.insert(self.known, place, distinct[new])
             self.start, self.length = np.insert(self.start, place, start), np.insert(self.length, place, length)

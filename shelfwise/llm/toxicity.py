@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import fresh_name
-from shelfwise.llm.words import SLICE_BYTES, mix
+from shelfwise.llm.words import mix
 from shelfwise.session import ship_package
 
 NGRAM = 5
@@ -29,6 +29,8 @@ MIN_RATIO = 1.0
 MIN_DOCS = 5
 #: The regression is fitted on at most so many labelled documents, the first by the hash of their id.
 MAX_FIT_ROWS = 20_000
+#: Characters whose n-grams are held at once.
+READ_TOGETHER = 2 << 20
 
 
 def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +52,7 @@ def _by_size(texts: pa.Array) -> Iterator[tuple[int, list]]:
     for i, text in enumerate(texts.to_pylist()):
         rows.append(text)
         size += len(text or "")
-        if size > SLICE_BYTES:
+        if size > READ_TOGETHER:
             yield first, rows
             rows, first, size = [], i + 1, 0
     if rows:
