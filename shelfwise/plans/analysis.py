@@ -189,7 +189,7 @@ def reload_results(spark: SparkSession, output_root: str) -> DataFrame:
     for name in CSV_RESULTS + JSON_RESULTS:
         source = spark.read.parquet(f"{run_dir}/_source/{name}")
         if name in CSV_RESULTS:
-            back = spark.read.schema(source.schema).option("header", True).option("escape", '"').option(
+            back = spark.read.schema(source.schema).option("header", True).option("multiLine", True).option("escape", '"').option(
                 "nullValue", ""
             ).option("emptyValue", "").option("enforceSchema", False).csv(f"{run_dir}/{name}")
         else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,66 +16,33 @@ def _sentence(df: DataFrame, line_no: int, topic: str, text) -> DataFrame:
 
 def executive_summary(profile: DataFrame, risk_counts: DataFrame, overview: DataFrame, vip: DataFrame,
                       share: DataFrame, lead_time: int = LEAD_TIME_DAYS, service_z: float = 1.65) -> DataFrame:
-    """Five or six sentences on cleaning, coverage, stock risk, pricing, VIP customers and sentiment.
+    """What to know and do first: sales, stock, prices, best customers, reviews, and the data behind them.
 
-    Each input is a one-row table (``vip`` may be empty, which drops the VIP
-    sentence); each sentence is one ``format_string`` over it.
+    Each input is a one-row table (``vip`` may be empty, which drops the line
+    on best customers); each line is one ``format_string`` over it.
     """
-    cleaning = _sentence(
-        profile, 1, "cleaning",
-        F.format_string(
-            "Cleaned %s of %s raw invoice lines (%s%% removed as cancellations, invalid or repeated lines); "
-            "%s bulk-order lines were capped.",
-            F.format_number("rows_after_cleaning", 0), F.format_number("rows_in", 0),
-            or_na("pct_removed"),
-            F.format_number("anomalies_capped", 0),
-        ),
-    )
-    coverage = _sentence(
-        profile, 2, "coverage",
-        F.format_string(
-            "Sales run from %s to %s across %s countries, %s customers and %s products, totalling %s in revenue.",
-            or_na("first_date"),
-            or_na("last_date"),
-            F.format_number("n_countries", 0), F.format_number("n_customers", 0),
-            F.format_number("n_products", 0),
+    lines = [
+        (profile, "sales", F.format_string(
+            "Revenue: %s, earned with %s products and %s customers (first sale %s, last sale %s).",
             or_na(F.format_number(F.rint(F.col("total_revenue").cast("double")), 0)),
-        ),
-    )
-    stock = _sentence(
-        risk_counts, 3, "stock",
-        F.format_string(
-            "Of %d forecast products, %d are at risk of understock and %d of overstock with a %d-day lead time "
-            "and safety stock at z = %s.",
-            "skus_analysed", "understocked", "overstocked", F.lit(lead_time), F.lit(str(service_z)),
-        ),
-    )
-    pricing = _sentence(
-        overview, 4, "pricing",
-        F.format_string(
-            "Price elasticity could be estimated for %d of %d priced products; recommended changes range "
-            "from %s%% to %s%%.",
-            "with_elasticity", "skus_priced",
-            or_na("min_change_pct", "%+.0f"),
-            or_na("max_change_pct", "%+.0f"),
-        ),
-    )
-    vip_line = _sentence(
-        vip, 5, "customers",
-        F.format_string(
-            "The VIP segment holds %d customers with a mean lifetime spend of %s.",
-            "customers", F.format_number(F.rint("avg_monetary"), 0),
-        ),
-    )
-    sentiment = _sentence(
-        share, 6, "sentiment",
-        F.format_string(
-            "%s of %d scored reviews are positive.",
-            or_na("positive_pct", "%.0f%%"), "reviews",
-        ),
-    )
-    return cleaning.unionByName(coverage).unionByName(stock).unionByName(pricing).unionByName(
-        vip_line).unionByName(sentiment)
+            F.format_number("n_products", 0), F.format_number("n_customers", 0), or_na("first_date"), or_na("last_date"))),
+        (risk_counts, "stock", F.format_string(
+            "Reorder now: %d products. Sell down: %d. Leave as they are: %d. Deliveries take %d days; safety factor %s.",
+            "understocked", "overstocked", F.col("skus_analysed") - F.col("understocked") - F.col("overstocked"),
+            F.lit(lead_time), F.lit(str(service_z)))),
+        (overview, "prices", F.format_string(
+            "Proposed price moves: %s%% at the lowest, %s%% at the highest. Too little price history: %d products.",
+            or_na("min_change_pct", "%+.0f"), or_na("max_change_pct", "%+.0f"), F.col("skus_priced") - F.col("with_elasticity"))),
+        (vip, "customers", F.format_string(
+            "Look after these first: %d customers who have each spent %s on average.",
+            "customers", F.format_number(F.rint("avg_monetary"), 0))),
+        (share, "reviews", F.format_string("Happy reviewers: %d in %d (%s).", "positive", "reviews", or_na("positive_pct", "%.0f%%"))),
+        (profile, "data", F.format_string(
+            "Lines used: %s. Lines left out: %s. Bulk quantities lowered: %s.",
+            F.format_number("rows_after_cleaning", 0), F.format_number("rows_removed", 0), F.format_number("anomalies_capped", 0))),
+    ]
+    parts = [_sentence(table, number, topic, text) for number, (table, topic, text) in enumerate(lines, 1)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def shorten(col, width: int):
@@ -93,13 +62,8 @@ def signed_percent(col):
 
 
 STATUS_LABELS = {"understock": "Understock risk", "overstock": "Overstock risk", "healthy": "Healthy"}
-ACTION_LABELS = {
-    "decrease": "Decrease price",
-    "increase": "Increase price",
-    "hold": "Hold price",
-    "insufficient_data": "Hold price (not enough price variation)",
-}
-PERSONA_LABELS = {"vip": "VIP", "loyal": "Loyal repeat buyers", "at_risk": "At risk", "occasional": "Occasional"}
+ACTION_LABELS = {"decrease": "Lower", "increase": "Raise", "hold": "Keep", "insufficient_data": "Keep: price never varied enough"}
+PERSONA_LABELS = {"vip": "Top spenders", "loyal": "Regulars", "at_risk": "Drifting away", "occasional": "Now and then"}
 
 
 def _label(col, labels: dict[str, str]):

@@ -41,6 +41,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("encoding", EXPORT_ENCODING)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

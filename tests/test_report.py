@@ -28,9 +28,13 @@ def test_summary_has_six_lines_with_a_vip_and_five_without(spark):
     with_vip = executive_summary(*_inputs(spark, True)).orderBy("line_no").collect()
     without = executive_summary(*_inputs(spark, False)).collect()
     assert len(with_vip) == 6 and len(without) == 5
-    assert {r.topic for r in without} == {"cleaning", "coverage", "stock", "pricing", "sentiment"}
-    assert "800 of 1,000" in with_vip[0].text and "12,346" in with_vip[1].text
-    assert "-3% to +2%" in with_vip[3].text and "11 customers" in with_vip[4].text and "62%" in with_vip[5].text
+    assert [r.topic for r in with_vip] == ["sales", "stock", "prices", "customers", "reviews", "data"]
+    assert {r.topic for r in without} == {"sales", "stock", "prices", "reviews", "data"}
+    text = {r.topic: r.text for r in with_vip}
+    assert "12,346" in text["sales"] and "now: 1 products" in text["stock"] and "are: 2." in text["stock"]
+    assert "-3%" in text["prices"] and "+2%" in text["prices"] and "history: 2" in text["prices"]
+    assert "11 customers" in text["customers"] and "5 in 8 (62%)" in text["reviews"]
+    assert "used: 800" in text["data"] and "out: 200" in text["data"] and "lowered: 3" in text["data"]
 
 
 def test_display_rows_use_labels_and_na(spark):
@@ -52,4 +56,4 @@ def test_display_rows_use_labels_and_na(spark):
     assert rows["inventory_plan"]["days_of_cover"] == "n/a" and rows["inventory_plan"]["status"] == "Overstock risk"
     assert len(rows["inventory_plan"]["description"]) == 24
     assert rows["pricing_plan"]["elasticity"] == "n/a" and rows["pricing_plan"]["change"] == "+0%"
-    assert rows["segment_personas"]["persona"] == "VIP" and rows["review_sentiment"]["product"] == "n/a"
+    assert rows["segment_personas"]["persona"] == "Top spenders" and rows["review_sentiment"]["product"] == "n/a"
