@@ -12,9 +12,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.sales import top_products
+
 from shelfwise.operators.cleaning import CAP_QUANTILE
 
 DISTINCT_RSD = 0.01
@@ -45,13 +47,6 @@ def approx_quantity_caps(lines: DataFrame, q: float = CAP_QUANTILE, accuracy: in
 
 def approx_top_products(tx: DataFrame, n: int = 5) -> DataFrame:
     """The n (code, description) groups with the most units, with their totals."""
-    totals = (
-        tx.filter(F.col("stock_code").isNotNull())
-        .groupBy("stock_code", "description")
-        .agg(F.sum("quantity").cast("double").alias("approx_units"))
+    return top_products(tx, n).orderBy("product_rank").select(
+        "stock_code", "description", F.col("total_units").cast("double").alias("approx_units")
     )
-    order = [F.desc("approx_units"), F.asc("stock_code"), F.asc("description")]
-    top = totals.orderBy(*order).limit(n)
-    return top.select("stock_code", "description", "approx_units").withColumn(
-        "_r", F.row_number().over(Window.orderBy(*order))
-    ).orderBy("_r").drop("_r")

@@ -6,8 +6,7 @@ row per day of the SKU's history, a few hundred rows.
 
 The method is squared-error gradient boosting (Friedman 2001) with
 second-order leaf weights and histogram split search (Chen and Guestrin
-2016): features are bucketed once at their distinct values (or quantiles when
-there are more than ``max_bins``), each tree grows level by level to
+2016): features are bucketed once at their distinct values, each tree grows level by level to
 ``max_depth`` using one ``bincount`` per level, and every tree sees a random
 ``subsample`` of rows and ``colsample`` of features drawn from a generator
 seeded inside the group, so partitioning cannot change a result.
@@ -29,7 +28,6 @@ class BoostParams:
     colsample: float = 0.9
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
-    max_bins: int = 256
     seed: int = 42
 
 
@@ -48,8 +46,6 @@ class BoostedTrees:
         bins = np.empty((n, n_feat), dtype=np.int64)
         for j in range(n_feat):
             values = np.unique(X[:, j])
-            if len(values) > p.max_bins:
-                values = np.unique(np.quantile(X[:, j], np.linspace(0.0, 1.0, p.max_bins)))
             cuts.append(values)
             bins[:, j] = np.clip(np.searchsorted(values, X[:, j], side="right") - 1, 0, None)
         n_bins = max(len(c) for c in cuts)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even
-from shelfwise.operators.joins import broadcast_bounded
+from shelfwise.operators.joins import broadcast_bounded, join_per_key
+from shelfwise.session import ensure_checkpoint_dir
 
 DEFAULT_K = 4
 DEFAULT_STARTS = 10
 DEFAULT_SEED = 42
-MAX_ITER = 100
-POINTS_PER_PARTITION = 200_000
+MAX_ITER = 300
+POINT_PARTITIONS = 32
 
 VIP, LOYAL, AT_RISK, OCCASIONAL = "vip", "loyal", "at_risk", "occasional"
 MEASURES = ("recency", "frequency", "monetary")
@@ -27,18 +28,18 @@ def customer_rfm(tx: DataFrame) -> DataFrame:
     """Per customer: whole days since the last purchase, distinct invoices and total revenue.
 
     Recency is measured against a snapshot one day after the latest line,
-    counting whole 24-hour periods, so it is at least 1. The snapshot is a
-    scalar subquery over the per-customer aggregate itself (cleaned lines
-    always have a customer), so it shares that aggregate's stages instead of
-    scanning the lines again, and needs no join.
+    counting whole 24-hour periods, so it is at least 1. The per-customer
+    totals are checkpointed: the snapshot and all later steps read them, not
+    the lines.
     """
-    rfm = tx.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    ensure_checkpoint_dir(tx.sparkSession)
+    totals = tx.groupBy("customer_id").agg(
         F.max("invoice_ts").alias("last_ts"),
         F.countDistinct("invoice_no").alias("frequency"),
         F.sum("revenue").alias("monetary"),
-    )
-    snapshot = rfm.select(F.max("last_ts") + F.expr("INTERVAL 1 DAY")).scalar()
-    return rfm.select(
+    ).checkpoint().filter(F.col("customer_id").isNotNull())
+    snapshot = totals.select(F.max("last_ts") + F.expr("INTERVAL 1 DAY")).scalar()
+    return totals.select(
         "customer_id",
         F.timestamp_diff("DAY", F.col("last_ts"), snapshot).cast("long").alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
@@ -52,39 +53,38 @@ REPEAT_WINDOWS = (30, 60, 90)
 def repeat_purchase_rate(tx: DataFrame, windows=REPEAT_WINDOWS) -> DataFrame:
     """Share of customers who buy again within each window of days after their first purchase.
 
-    A repeat is a different invoice whose first line is later than the
-    customer's first invoice and no more than ``window`` whole days (24-hour
-    periods) after it. Built from per-invoice and per-customer minimums; the
-    first purchase joins back to invoices through a salted join, so a
-    customer with a huge number of invoices is spread over several tasks.
+    A repeat is an invoice whose first line comes later than the customer's
+    first purchase, by at most the window (30 days and an hour is not within
+    30 days). A window counts only customers whose first purchase lies at
+    least that long before the latest line; the others can still come back.
+    Invoices are checkpointed with their first time, and the first purchase
+    joins back through a salted join, so a customer with a huge number of
+    invoices is spread over several tasks.
     """
-    from shelfwise.operators.joins import join_per_key
-
-    invoices = tx.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "invoice_no").agg(
-        F.min("invoice_ts").alias("ts")
-    )
+    ensure_checkpoint_dir(tx.sparkSession)
+    invoices = tx.groupBy("customer_id", "invoice_no").agg(
+        F.min("invoice_ts").alias("ts"), F.max("invoice_ts").alias("last_ts")
+    ).checkpoint()
     first = invoices.groupBy("customer_id").agg(F.min("ts").alias("first_ts"))
-    later = join_per_key(invoices, first, ["customer_id"], "inner", salt_columns=["invoice_no"]).filter(
-        F.col("ts") > F.col("first_ts")
-    )
-    second = later.groupBy("customer_id").agg(
-        F.min(F.timestamp_diff("DAY", F.col("first_ts"), F.col("ts"))).alias("days_to_repeat")
-    )
-    per_customer = first.join(second, "customer_id", "left")
-    spark = tx.sparkSession
-    win = spark.createDataFrame([(int(w),) for w in windows], "window_days int")
-    counts = per_customer.agg(
-        F.count(F.lit(1)).alias("customers"),
-        *[F.count_if(F.col("days_to_repeat") <= int(w)).alias(f"r{int(w)}") for w in windows],
-    )
-    repeat = F.coalesce(*[F.when(F.col("window_days") == int(w), counts.select(f"r{int(w)}").scalar())
-                          for w in windows])
-    customers_n = counts.select("customers").scalar()
-    return win.select(
+    second = (
+        join_per_key(invoices, first, ["customer_id"], "inner", salt_columns=["invoice_no"])
+        .groupBy("customer_id", "first_ts")
+        .agg(F.min(F.when(F.col("ts") > F.col("first_ts"), F.col("ts"))).alias("second_ts"))
+    )
+    latest = invoices.select(F.max("last_ts")).scalar()
+    ends = F.explode(F.array(*[
+        F.struct(F.lit(int(w)).alias("window_days"), (F.col("first_ts") + F.expr(f"INTERVAL {int(w)} DAY")).alias("end"))
+        for w in windows
+    ]))
+    per_window = second.select("second_ts", ends.alias("w")).groupBy("w.window_days").agg(
+        F.count_if(F.col("w.end") <= latest).alias("customers"),
+        F.count_if((F.col("w.end") <= latest) & (F.col("second_ts") <= F.col("w.end"))).alias("repeat_customers"),
+    )
+    return per_window.select(
         "window_days",
-        customers_n.cast("long").alias("customers"),
-        repeat.cast("long").alias("repeat_customers"),
-        F.when(customers_n > 0, repeat * 100.0 / customers_n).alias("repeat_pct"),
+        "customers",
+        "repeat_customers",
+        F.when(F.col("customers") > 0, F.col("repeat_customers") * 100.0 / F.col("customers")).alias("repeat_pct"),
     )
 
 
@@ -116,22 +116,18 @@ def _assemble(scaled: DataFrame) -> DataFrame:
 
 
 def fit_segments(scaled: DataFrame, k: int = DEFAULT_K, starts: int = DEFAULT_STARTS, seed: int = DEFAULT_SEED,
-                 partitions: int | None = None, max_iter: int = MAX_ITER):
+                 partitions: int = POINT_PARTITIONS, max_iter: int = MAX_ITER):
     """Best of ``starts`` MLlib k-means fits (lowest within-segment sum of squares).
 
-    The points are hash-partitioned by customer into a number of partitions
-    set by the customer count, and sorted within partitions, so the fit does
-    not depend on how the input arrived or on the cluster's size; each
-    iteration is one pass over partitions of ``POINTS_PER_PARTITION`` points.
-    Returns ``(model, points)`` with ``points`` persisted for reuse.
+    The points are hash-partitioned by customer into a fixed number of
+    partitions and sorted within them, so the fit does not depend on how the
+    input arrived or on the cluster's size. A best fit that still moves after
+    ``max_iter`` passes is an error: its customers need not belong to their
+    nearest centre. Returns ``(model, points)`` with ``points`` persisted for reuse.
     """
-    if partitions is None:
-        customers_n = scaled.select(F.count(F.lit(1))).first()[0]
-        partitions = max(1, -(-customers_n // POINTS_PER_PARTITION))
-    parts = partitions
     points = (
         _assemble(scaled.select("customer_id", *Z_COLUMNS))
-        .repartition(parts, "customer_id")
+        .repartition(partitions, "customer_id")
         .sortWithinPartitions("customer_id")
         .persist()
     )
@@ -145,6 +141,8 @@ def fit_segments(scaled: DataFrame, k: int = DEFAULT_K, starts: int = DEFAULT_ST
     with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
         fits = list(pool.map(fit, range(starts)))
     _, _, best = min(fits, key=lambda f: (f[0], f[1]))
+    if best.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not settle within {max_iter} passes")
     return best, points
 
 

@@ -122,13 +122,3 @@ def latest_stock_counts(counts: DataFrame) -> DataFrame:
         F.col("c.counted_at").cast("timestamp_ntz").alias("counted_at"),
         F.col("c.on_hand").alias("on_hand"),
     )
-
-
-def merge_stock_counts(current: DataFrame | None, counts: DataFrame) -> DataFrame:
-    """Upsert new counts into a current-stock table; an older count never replaces a newer one."""
-    if current is None:
-        return latest_stock_counts(counts)
-    both = current.select("count_id", "stock_code", "counted_at", "on_hand").unionByName(
-        counts.select("count_id", "stock_code", "counted_at", "on_hand")
-    )
-    return latest_stock_counts(both)

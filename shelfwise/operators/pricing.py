@@ -22,30 +22,43 @@ DECREASE_PCT, INCREASE_PCT = -3.0, 2.0
 ELASTIC_BELOW, INELASTIC_BELOW = -1.0, -0.2
 
 
-def weekly_price_quantity(tx: DataFrame) -> DataFrame:
-    """Units, line count and unweighted mean price per SKU and week with lines.
+def weekly_totals(tx: DataFrame) -> DataFrame:
+    """Units, line count and sum of prices per non-null SKU and week with lines.
 
-    The mean is the exact decimal sum over the line count, converted once to
-    double. Weeks without lines are absent; only weeks with units and price
-    above zero are kept.
+    All price figures derive from these totals. Null codes are told by a count
+    of the code, so that no filter moves below the cleaning's de-duplication.
     """
-    weekly = (
-        tx.filter(F.col("stock_code").isNotNull())
-        .groupBy("stock_code", week_end(F.to_date("invoice_ts")).alias("week_end"))
+    return (
+        tx.groupBy("stock_code", week_end(F.to_date("invoice_ts")).alias("week_end"))
         .agg(
             F.sum("quantity").cast("long").alias("units"),
             F.count(F.lit(1)).alias("lines"),
-            F.sum("unit_price").alias("_price_sum"),
-        )
-        .select(
-            "stock_code",
-            "week_end",
-            "units",
-            F.col("lines").cast("long").alias("lines"),
-            (F.col("_price_sum").cast("double") / F.col("lines").cast("double")).alias("price"),
+            F.sum("unit_price").alias("price_sum"),
+            F.count("stock_code").alias("_coded"),
         )
+        .filter(F.col("_coded") > 0)
+        .drop("_coded")
     )
-    return weekly.filter((F.col("units") > 0) & (F.col("price") > 0))
+
+
+def weekly_prices(totals: DataFrame) -> DataFrame:
+    """Units, line count and unweighted mean price of each week in ``weekly_totals``.
+
+    The mean is the exact decimal sum over the line count, converted once to
+    double. Only weeks with units and price above zero are kept.
+    """
+    return totals.select(
+        "stock_code",
+        "week_end",
+        "units",
+        F.col("lines").cast("long").alias("lines"),
+        (F.col("price_sum").cast("double") / F.col("lines").cast("double")).alias("price"),
+    ).filter((F.col("units") > 0) & (F.col("price") > 0))
+
+
+def weekly_price_quantity(tx: DataFrame) -> DataFrame:
+    """Units, line count and unweighted mean price per SKU and week with lines."""
+    return weekly_prices(weekly_totals(tx))
 
 
 def price_elasticity(weekly: DataFrame, min_weeks: int = MIN_WEEKS, min_std: float = MIN_PRICE_STD) -> DataFrame:
@@ -66,18 +79,18 @@ def price_elasticity(weekly: DataFrame, min_weeks: int = MIN_WEEKS, min_std: flo
     )
 
 
-def current_price(tx: DataFrame) -> DataFrame:
-    """Line count and unweighted mean unit price per SKU, rounded half-even to 2 places."""
-    return (
-        tx.filter(F.col("stock_code").isNotNull())
-        .groupBy("stock_code")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("unit_price").alias("_sum"))
-        .select(
-            "stock_code",
-            F.col("lines").cast("long").alias("lines"),
-            F.bround(F.col("_sum") / F.col("lines"), 2).cast("decimal(18,2)").alias("current_price"),
-        )
+def average_prices(totals: DataFrame) -> DataFrame:
+    """Line count and unweighted mean unit price per SKU of ``weekly_totals``, rounded half-even to 2 places."""
+    per_sku = totals.groupBy("stock_code").agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("price_sum").cast("decimal(28,4)").alias("_sum")
     )
+    mean = F.bround(F.col("_sum") / F.col("lines"), 2).cast("decimal(18,2)")
+    return per_sku.select("stock_code", "lines", mean.alias("current_price"))
+
+
+def current_price(tx: DataFrame) -> DataFrame:
+    """Line count and unweighted mean unit price per SKU."""
+    return average_prices(weekly_totals(tx))
 
 
 def price_action(elasticity: Column) -> tuple[Column, Column]:

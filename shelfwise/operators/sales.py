@@ -11,6 +11,15 @@ DEFAULT_TOP_PRODUCTS = 5
 DEFAULT_TOP_COUNTRIES = 10
 
 
+def _with_key(grouped: DataFrame, counted: str) -> DataFrame:
+    """Groups whose key is not null, told by a count of the key.
+
+    A plain null filter would move below the cleaning's de-duplication in one
+    of its two branches, and the lines would be read and de-duplicated twice.
+    """
+    return grouped.filter(F.col(counted) > 0).drop(counted)
+
+
 def top_products(tx: DataFrame, n: int = DEFAULT_TOP_PRODUCTS) -> DataFrame:
     """Best-selling (SKU, description) pairs by capped units.
 
@@ -18,10 +27,11 @@ def top_products(tx: DataFrame, n: int = DEFAULT_TOP_PRODUCTS) -> DataFrame:
     smaller code, then the smaller description. The ordered limit runs as a
     per-partition top-n followed by one small merge.
     """
-    totals = (
-        tx.filter(F.col("stock_code").isNotNull())
-        .groupBy("stock_code", "description")
-        .agg(F.sum("quantity").cast("long").alias("total_units"))
+    totals = _with_key(
+        tx.groupBy("stock_code", "description").agg(
+            F.sum("quantity").cast("long").alias("total_units"), F.count("stock_code").alias("_coded")
+        ),
+        "_coded",
     )
     top = totals.orderBy(F.desc("total_units"), "stock_code", "description").limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("total_units"), "stock_code", "description"))
@@ -37,10 +47,11 @@ def top_product_codes(top: DataFrame) -> DataFrame:
 
 def top_countries(tx: DataFrame, n: int = DEFAULT_TOP_COUNTRIES) -> DataFrame:
     """Countries by cleaned revenue; country text is compared exactly."""
-    totals = (
-        tx.filter(F.col("country").isNotNull())
-        .groupBy("country")
-        .agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
+    totals = _with_key(
+        tx.groupBy("country").agg(
+            F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.count("country").alias("_named")
+        ),
+        "_named",
     )
     top = totals.orderBy(F.desc("revenue"), "country").limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "country"))
@@ -57,41 +68,36 @@ def lines_for_products(tx: DataFrame, products: DataFrame, max_products: int) ->
     return tx.join(broadcast_bounded(codes, max_products), "stock_code", "left_semi").select(*tx.columns)
 
 
+def _fill_days(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Each day's units, followed by a zero row for every day up to the next one.
+
+    One pass over the daily totals: a day's own row generates the gap after it.
+    """
+    following = F.lead("ds").over(Window.partitionBy(*keys).orderBy("ds"))
+    spans = daily.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col("ds")))
+    days = spans.withColumn("_day", F.explode(F.sequence("ds", "_until")))
+    units = F.when(F.col("_day") == F.col("ds"), F.col("units")).otherwise(F.lit(0))
+    return days.select(*keys, F.col("_day").alias("ds"), units.cast("long").alias("units"))
+
+
 def daily_total_demand(tx: DataFrame) -> DataFrame:
     """Units per calendar day over all lines, zero for days without lines."""
-    daily = (
-        tx.groupBy(F.to_date("invoice_ts").alias("ds"))
-        .agg(F.sum("quantity").alias("units"))
-    )
-    span = daily.agg(F.min("ds").alias("first"), F.max("ds").alias("last"))
-    days = span.filter(F.col("first").isNotNull()).select(
-        F.explode(F.sequence("first", "last")).alias("ds")
-    )
-    return days.join(daily, "ds", "left").select(
-        "ds", F.coalesce(F.col("units"), F.lit(0)).cast("long").alias("units")
-    )
+    return _fill_days(tx.groupBy(F.to_date("invoice_ts").alias("ds")).agg(F.sum("quantity").alias("units")), [])
 
 
 def daily_units(tx: DataFrame) -> DataFrame:
     """Units per non-null SKU and calendar day with at least one line."""
-    return (
-        tx.filter(F.col("stock_code").isNotNull())
-        .groupBy("stock_code", F.to_date("invoice_ts").alias("ds"))
-        .agg(F.sum("quantity").cast("long").alias("units"))
+    return _with_key(
+        tx.groupBy("stock_code", F.to_date("invoice_ts").alias("ds")).agg(
+            F.sum("quantity").cast("long").alias("units"), F.count("stock_code").alias("_coded")
+        ),
+        "_coded",
     )
 
 
 def fill_calendar_gaps(daily: DataFrame) -> DataFrame:
-    """Zero rows for every day between each SKU's own first and last day.
-
-    The spine is generated per SKU from its first and last day, so its size
-    is bounded by the calendar span, not by the number of lines.
-    """
-    spans = daily.groupBy("stock_code").agg(F.min("ds").alias("first"), F.max("ds").alias("last"))
-    spine = spans.select("stock_code", F.explode(F.sequence("first", "last")).alias("ds"))
-    return spine.join(daily, ["stock_code", "ds"], "left").select(
-        "stock_code", "ds", F.coalesce(F.col("units"), F.lit(0)).cast("long").alias("units")
-    )
+    """Zero rows for every day between each SKU's own first and last day."""
+    return _fill_days(daily, ["stock_code"])
 
 
 def daily_sku_demand(tx: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import CAP_QUANTILE, apply_caps, distinct_lines, sku_caps
-from shelfwise.plans.store import read_table_or_none, write_table
-from shelfwise.schema import CLEAN_COLUMNS, LINE_COLUMNS
+from shelfwise.plans.store import read_table_or_empty, read_table_or_none, rows_near, write_table
+from shelfwise.schema import CLEAN_COLUMNS, LINE_COLUMNS, LINE_SCHEMA
 
 
 # The lines table is partitioned by a hash bucket of the code, so a merge reads
@@ -47,15 +47,17 @@ def merge_batch(spark: SparkSession, root: str, batch_raw: DataFrame, q: float =
     try:
         batch.select(F.count(F.lit(1))).collect()  # applies the row rules and date checks before any write
         touched = batch.select(_BUCKET, "stock_code").distinct()
-        buckets = touched.select(_BUCKET).distinct()
         existing = read_table_or_none(spark, f"{root}/lines")
         if existing is None:
             fresh = batch
         else:
-            nearby = existing.join(buckets, _BUCKET, "left_semi")
+            nearby = rows_near(existing, batch, _BUCKET)
             fresh = batch.join(nearby, _same_line(batch, nearby), "left_anti")
         write_table(fresh.select(*LINE_COLUMNS, _BUCKET), f"{root}/lines", mode="append", partition_by=[_BUCKET])
-        lines = spark.read.parquet(f"{root}/lines").join(buckets, _BUCKET, "left_semi")
+        stored = read_table_or_none(spark, f"{root}/lines")
+        if stored is None:  # no batch has kept a line yet
+            return
+        lines = rows_near(stored, batch, _BUCKET)
         affected = lines.join(touched, [lines[_BUCKET] == touched[_BUCKET],
                                         lines["stock_code"].eqNullSafe(touched["stock_code"])], "left_semi")
         version = time.time_ns()
@@ -69,7 +71,7 @@ def merge_batch(spark: SparkSession, root: str, batch_raw: DataFrame, q: float =
 
 def cleaned_table(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned lines after all merges so far."""
-    lines = spark.read.parquet(f"{root}/lines").select(*LINE_COLUMNS)
+    lines = read_table_or_empty(spark, f"{root}/lines", LINE_SCHEMA).select(*LINE_COLUMNS)
     caps = read_table_or_none(spark, f"{root}/caps")
     if caps is None:
         caps = spark.createDataFrame([], "stock_code string, cap double, version long")

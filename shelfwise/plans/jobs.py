@@ -27,28 +27,33 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(read_invoice_lines(spark, data_dir))
 
 
-def shared_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned lines checkpointed to the shared folder, for jobs that read them more than once.
+def top_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The top products, and the cleaned lines of their codes alone.
 
-    The checkpoint computes the cleaning once and cuts the lineage, so later
-    stages (and any recomputation after a lost executor) start from it.
+    A SKU's repeats and cap depend on its own lines only, so once the codes
+    are known no other line is cleaned again.
     """
     ensure_checkpoint_dir(spark)
-    return cleaned(spark, data_dir).checkpoint()
+    top = sales.top_products(cleaned(spark, data_dir), N_TOP).checkpoint()
+    lines = sales.lines_for_products(read_invoice_lines(spark, data_dir), top, N_TOP)
+    return top, cleaning.clean_transactions(lines)
+
+
+def _top_forecast(spark: SparkSession, data_dir: str, model: str) -> stages.DemandForecast:
+    top, lines = top_and_lines(spark, data_dir)
+    return stages.forecast_from_series(sales.daily_sku_demand(lines), top, HORIZON, model)
 
 
 def _boosted(spark: SparkSession, data_dir: str) -> stages.DemandForecast:
-    return stages.demand_forecast(shared_cleaned(spark, data_dir), N_TOP, HORIZON, stages.BOOSTED)
+    return _top_forecast(spark, data_dir, stages.BOOSTED)
 
 
 def _rolling(spark: SparkSession, data_dir: str) -> stages.DemandForecast:
-    return stages.demand_forecast(shared_cleaned(spark, data_dir), N_TOP, HORIZON, stages.ROLLING_MEAN)
+    return _top_forecast(spark, data_dir, stages.ROLLING_MEAN)
 
 
 def _top_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = shared_cleaned(spark, data_dir)
-    top = sales.top_products(tx, N_TOP)
-    return sales.daily_sku_demand(sales.lines_for_products(tx, top, N_TOP))
+    return sales.daily_sku_demand(top_and_lines(spark, data_dir)[1]).checkpoint()
 
 
 # ---------------------------------------------------------------- cleaning
@@ -106,8 +111,7 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_for_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = shared_cleaned(spark, data_dir)
-    return sales.lines_for_products(tx, sales.top_products(tx, N_TOP), N_TOP)
+    return top_and_lines(spark, data_dir)[1]
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +123,7 @@ def daily_total_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.daily_sku_demand(shared_cleaned(spark, data_dir))
+    return sales.daily_sku_demand(cleaned(spark, data_dir))
 
 
 # ---------------------------------------------------------------- features and forecasts
@@ -177,7 +181,7 @@ def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted model per SKU of the whole catalogue with a span of at least 44 days."""
-    return stages.catalogue_forecast(shared_cleaned(spark, data_dir), HORIZON, stages.BOOSTED).summary
+    return stages.catalogue_forecast(cleaned(spark, data_dir), HORIZON, stages.BOOSTED).summary
 
 
 # ---------------------------------------------------------------- inventory
@@ -199,8 +203,8 @@ def stock_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stock-count feed into the current stock table and return its latest-per-SKU view."""
-    path = work_path(spark, "current_stock", stable_key(data_dir))
+    """Merge the stock-count feed into a new stock table and return its latest-per-SKU view."""
+    path = work_path(spark, "current_stock", fresh_key())
     counts = read_stock_counts(spark, data_dir)
     write_table(inventory.latest_stock_counts(counts), path, mode="append")
     return inventory.latest_stock_counts(spark.read.parquet(path))
@@ -212,7 +216,7 @@ def inventory_with_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def catalogue_inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    fc = stages.catalogue_forecast(shared_cleaned(spark, data_dir), HORIZON, stages.ROLLING_MEAN)
+    fc = stages.catalogue_forecast(cleaned(spark, data_dir), HORIZON, stages.ROLLING_MEAN)
     return stages.stock_policy(fc)
 
 
@@ -227,12 +231,12 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.current_price(cleaned(spark, data_dir))
+    return pricing.current_price(cleaning.distinct_lines(read_invoice_lines(spark, data_dir)))  # caps don't touch prices
 
 
 def _pricing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = shared_cleaned(spark, data_dir)
-    return stages.price_advice(tx, sales.top_products(tx, N_TOP), N_TOP)
+    top, lines = top_and_lines(spark, data_dir)
+    return stages.price_advice(lines, top, N_TOP)
 
 
 def pricing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +252,7 @@ def pricing_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_pricing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.catalogue_price_advice(shared_cleaned(spark, data_dir))
+    return stages.catalogue_price_advice(cleaned(spark, data_dir))
 
 
 # ---------------------------------------------------------------- customers
@@ -323,8 +327,8 @@ def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the review feed into the reviews table keyed by review id and return the table."""
-    path = work_path(spark, "reviews_by_day", stable_key(data_dir))
+    """Merge the review feed into a new reviews table keyed by review id and return the table."""
+    path = work_path(spark, "reviews_by_day", fresh_key())
     reviews.upsert_reviews(spark, path, read_reviews(spark, data_dir))
     return reviews.read_reviews_table(spark, path)
 
@@ -332,7 +336,7 @@ def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate profiles
 
 def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_dataset_profile(cleaned(spark, data_dir))
+    return approx.approx_dataset_profile(cleaning.passing_lines(read_invoice_lines(spark, data_dir)))
 
 
 def approx_quantity_caps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -522,17 +522,19 @@ REPEAT_PURCHASE_RATE_SQL = CLEANED_LINES_CTE + """
 inv AS (SELECT customer_id, invoice_no, min(invoice_ts) AS ts FROM cleaned GROUP BY ALL),
 firsts AS (SELECT customer_id, min(ts) AS first_ts FROM inv GROUP BY customer_id),
 per_customer AS (
-    SELECT f.customer_id,
-           (SELECT min((epoch_us(i.ts) - epoch_us(f.first_ts)) // 86400000000) FROM inv i
-            WHERE i.customer_id = f.customer_id AND i.ts > f.first_ts) AS days_to_repeat
+    SELECT f.first_ts, (SELECT min(i.ts) FROM inv i WHERE i.customer_id = f.customer_id AND i.ts > f.first_ts) AS second_ts
     FROM firsts f
 ),
-w AS (SELECT unnest([30, 60, 90]) AS window_days)
-SELECT CAST(w.window_days AS INT) AS window_days, CAST(count(*) AS BIGINT) AS customers,
-       CAST(count(*) FILTER (WHERE days_to_repeat <= w.window_days) AS BIGINT) AS repeat_customers,
-       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE days_to_repeat <= w.window_days) * 100.0 / count(*) END
-           AS repeat_pct
-FROM w, per_customer GROUP BY w.window_days
+w AS (SELECT unnest([30, 60, 90]) AS window_days),
+judged AS (
+    SELECT w.window_days, p.first_ts + to_days(CAST(w.window_days AS INT)) AS until, p.second_ts,
+           until <= (SELECT max(invoice_ts) FROM cleaned) AS complete
+    FROM w, per_customer p
+)
+SELECT CAST(window_days AS INT) AS window_days, CAST(count(*) FILTER (WHERE complete) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE complete AND second_ts <= until) AS BIGINT) AS repeat_customers,
+       CASE WHEN customers > 0 THEN repeat_customers * 100.0 / customers END AS repeat_pct
+FROM judged GROUP BY window_days
 """
 
 SCALED_RFM_SQL = CLEANED_LINES_CTE + _RFM + """

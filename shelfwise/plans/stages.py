@@ -69,8 +69,7 @@ def forecast_summary(feats: DataFrame, holdout: DataFrame, fc: DataFrame, produc
 def fitted_models(feats: DataFrame, horizon: int = forecast.DEFAULT_HORIZON) -> DataFrame:
     """The boosted model output, checkpointed so each SKU's model is fitted once."""
     ensure_checkpoint_dir(feats.sparkSession)
-    skus = feats.select("stock_code").distinct().count()
-    return forecast.boosted_model_output(feats, horizon, skus=skus).checkpoint()
+    return forecast.boosted_model_output(feats, horizon).checkpoint()
 
 
 def forecast_from_series(series: DataFrame, products: DataFrame | None, horizon: int = forecast.DEFAULT_HORIZON,
@@ -85,19 +84,16 @@ def forecast_from_series(series: DataFrame, products: DataFrame | None, horizon:
     ensure_checkpoint_dir(series.sparkSession)
     series = series.checkpoint()
     if model == BOOSTED:
-        # Checkpointed: the model pass, its partition count and the baseline errors all read it.
-        feats = features.forecast_features(series).checkpoint()
+        feats = features.forecast_features(series)
         output = fitted_models(feats, horizon)
         holdout, fc = forecast.holdout_predictions(output), forecast.model_forecast(output)
         summary = forecast_summary(feats, holdout, fc, products)
-    elif model == ROLLING_MEAN:
+    else:
         feats = features.forecast_features(series)
         eligible = series.join(feats.select("stock_code").distinct(), "stock_code", "left_semi")
         holdout = forecast.rolling_mean_holdout(feats)
         fc = forecast.rolling_mean_forecast(eligible, horizon)
         summary = forecast_summary(feats, holdout, fc, products, exact_rolling=True)
-    else:
-        raise ValueError(f"model must be '{BOOSTED}' or '{ROLLING_MEAN}', got {model!r}")
     return DemandForecast(products, series, feats, holdout, fc, summary, model)
 
 
@@ -123,15 +119,16 @@ def stock_policy(fc: DemandForecast, stock: DataFrame | None = None, lead_time:
 def price_advice(tx: DataFrame, products: DataFrame, max_products: int = sales.DEFAULT_TOP_PRODUCTS) -> DataFrame:
     """Price advice per ranked product, from all lines of its code."""
     lines = sales.lines_for_products(tx, products, max_products)
-    advice = pricing.pricing_advice(
-        pricing.current_price(lines), pricing.price_elasticity(pricing.weekly_price_quantity(lines))
-    )
-    return pricing.pricing_plan(products, advice)
+    return pricing.pricing_plan(products, catalogue_price_advice(lines))
 
 
 def catalogue_price_advice(tx: DataFrame) -> DataFrame:
-    """Price advice for every code of the catalogue."""
-    return pricing.pricing_advice(pricing.current_price(tx), pricing.price_elasticity(pricing.weekly_price_quantity(tx)))
+    """Price advice for every code in ``tx``; its weekly totals are checkpointed, as prices and elasticities read them."""
+    ensure_checkpoint_dir(tx.sparkSession)
+    totals = pricing.weekly_totals(tx).checkpoint()
+    return pricing.pricing_advice(
+        pricing.average_prices(totals), pricing.price_elasticity(pricing.weekly_prices(totals))
+    )
 
 
 @dataclass

@@ -10,10 +10,17 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
+    """Write ``df``; rows of one partition value are brought together first, so each gets few files.
+
+    The rebalance splits a partition value that is large and merges small ones.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -35,6 +42,23 @@ def read_table_or_none(spark: SparkSession, path: str, schema: StructType | None
         raise
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows of ``schema`` when nothing has been written there yet."""
+    table = read_table_or_none(spark, path)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
+def rows_near(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The table's partitions that ``batch`` touches, by the values of the partition column.
+
+    The values are passed as literals, so only those folders are read. Use it
+    for columns with a bounded number of values: calendar days, hash buckets.
+    """
+    values = [row[0] for row in batch.select(column).distinct().collect()]
+    known = F.col(column).isin([v for v in values if v is not None])
+    return table.filter(known | F.col(column).isNull() if None in values else known)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder ``path`` and read it back.
 

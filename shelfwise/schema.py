@@ -60,6 +60,7 @@ LINE_COLUMNS = (
     "customer_id",
     "country",
 )
+LINE_SCHEMA = T.StructType([CLEAN_SCHEMA[c] for c in LINE_COLUMNS])
 
 REVIEW_SCHEMA = T.StructType(
     [
