@@ -211,3 +211,28 @@ def model_error(holdout: DataFrame, exact_rolling: bool = False) -> DataFrame:
 def mean_forecast(forecast: DataFrame) -> DataFrame:
     """Mean forecast units per day over the horizon, rounded half-even to 1 place."""
     return forecast.groupBy("stock_code").agg(half_even(F.avg("forecast_units"), 1).alias("avg_daily_forecast"))
+
+
+def accuracy_by_volume(series: DataFrame, features: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Mean holdout errors of the model and of the trailing 7-day mean, per band of units sold.
+
+    A band runs from one power of ten to the next. Each SKU weighs the same,
+    its errors are not rounded, and ``model_better`` counts the SKUs whose
+    model has the smaller error.
+    """
+    sold = series.groupBy("stock_code").agg(F.sum("units").alias("total_units"))
+    model = holdout.groupBy("stock_code").agg(F.avg(F.abs(F.col("prediction") - F.col("units"))).alias("mae_model"))
+    trailing = features.filter(~F.col("is_train")).groupBy("stock_code").agg(
+        F.avg(F.abs(F.col("units") - F.col(f"rolling_{ROLLING_DAYS}"))).alias("mae_baseline")
+    )
+    digits = F.length(F.col("total_units").cast("string"))
+    return (
+        model.join(trailing, "stock_code").join(sold, "stock_code")
+        .groupBy(F.rpad(F.lit("1"), digits, "0").cast("long").alias("band_from"))
+        .agg(
+            F.count(F.lit(1)).alias("skus"),
+            F.avg("mae_model").alias("mae_model"),
+            F.avg("mae_baseline").alias("mae_baseline"),
+            F.count_if(F.col("mae_model") < F.col("mae_baseline")).alias("model_better"),
+        )
+    )

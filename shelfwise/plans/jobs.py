@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, cleaning, customers, features, forecast, inventory, pricing, reviews, sales
+from shelfwise.operators import approx, baskets, cleaning, customers, features, forecast, inventory, pricing, reviews, sales
 from shelfwise.plans import analysis, stages
 from shelfwise.plans.store import materialize, write_table
 from shelfwise.session import ensure_checkpoint_dir, fresh_key, stable_key, work_path
@@ -114,6 +114,13 @@ def lines_for_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_and_lines(spark, data_dir)[1]
 
 
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought on the same invoices as each top product, for bundling advice."""
+    ensure_checkpoint_dir(spark)
+    top = sales.top_products(cleaned(spark, data_dir), N_TOP).checkpoint()
+    return baskets.basket_pairs(cleaning.passing_lines(read_invoice_lines(spark, data_dir)), top, N_TOP)
+
+
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales(cleaned(spark, data_dir))
 
@@ -184,6 +191,12 @@ def catalogue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.catalogue_forecast(cleaned(spark, data_dir), HORIZON, stages.BOOSTED).summary
 
 
+def forecast_accuracy_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the boosted model beats the 7-day mean: holdout errors of the whole catalogue by units sold."""
+    fc = stages.catalogue_forecast(cleaned(spark, data_dir), HORIZON, stages.BOOSTED)
+    return forecast.accuracy_by_volume(fc.series, fc.features, fc.holdout)
+
+
 # ---------------------------------------------------------------- inventory
 
 def inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:

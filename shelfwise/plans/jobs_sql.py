@@ -445,6 +445,27 @@ SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, CAST(sum(revenue)
 FROM cleaned GROUP BY 1
 """
 
+BASKET_PAIRS_SQL = CLEANED_LINES_CTE + """
+tops AS (
+    SELECT DISTINCT stock_code FROM (
+        SELECT stock_code, description, sum(quantity) AS units FROM cleaned WHERE stock_code IS NOT NULL GROUP BY ALL
+        ORDER BY units DESC, stock_code, description LIMIT 5)
+),
+items AS (SELECT DISTINCT invoice_no, stock_code FROM cleaned),
+sold AS (SELECT stock_code, count(*) AS n FROM items GROUP BY ALL),
+pairs AS (
+    SELECT a.stock_code, b.stock_code AS paired_code, count(*) AS both_n
+    FROM items a JOIN tops USING (stock_code) JOIN items b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code
+    GROUP BY ALL
+),
+everything AS (SELECT count(DISTINCT invoice_no) AS n FROM cleaned)
+SELECT p.stock_code,
+       CAST(row_number() OVER (PARTITION BY p.stock_code ORDER BY both_n DESC, paired_code) AS INT) AS pair_rank,
+       paired_code, both_n AS invoices_both, both_n / e.n AS support,
+       CAST(both_n AS DOUBLE) * e.n / (CAST(s.n AS DOUBLE) * t.n) AS lift
+FROM pairs p JOIN sold s ON s.stock_code = p.stock_code JOIN sold t ON t.stock_code = p.paired_code, everything e
+"""
+
 DAILY_SKU_DEMAND_SQL = CLEANED_LINES_CTE + "x AS (SELECT 1) SELECT * FROM sku_series"
 
 FORECAST_FEATURES_SQL = _TOP_FEATURES + "x AS (SELECT 1) SELECT * FROM ff"
