@@ -19,23 +19,27 @@ def invoice_time_is_valid(text: Column | str) -> Column:
     return F.try_to_timestamp(t, F.lit(INVOICE_TIME_FORMAT)).isNotNull()
 
 
-def invoice_time(text: Column | str, strict: bool = True) -> Column:
+def invoice_time(text: Column | str, strict: bool | Column = True) -> Column:
     """Parse invoice time text to ``timestamp_ntz``.
 
     With ``strict`` a row whose text does not parse raises an error that
     fails the job, naming the offending text; otherwise it becomes null.
+    ``strict`` may be a condition that says which rows are to fail.
     The parse runs only on rows where it is evaluated, so apply it after the
     row filters.
     """
     t = F.col(text) if isinstance(text, str) else text
     parsed = F.to_timestamp_ntz(t, F.lit(INVOICE_TIME_FORMAT))
     valid = invoice_time_is_valid(t)
-    if strict:
+    if strict is not False:
         message = F.concat(
             F.lit("invoice_date does not parse as M/d/yyyy H:mm on a kept line: "),
             F.coalesce(F.concat(F.lit("'"), t, F.lit("'")), F.lit("NULL")),
         )
-        return F.when(valid, parsed).otherwise(F.raise_error(message).cast("timestamp_ntz"))
+        failing = F.raise_error(message).cast("timestamp_ntz")
+        if strict is True:
+            return F.when(valid, parsed).otherwise(failing)
+        return F.when(valid, parsed).when(strict, failing)
     return F.when(valid, parsed)
 
 

@@ -55,7 +55,7 @@ def customer_number(text: Column) -> Column:
     return text.cast("decimal(38,6)").cast("long")
 
 
-def convert_lines(kept: DataFrame, strict: bool = True) -> DataFrame:
+def convert_lines(kept: DataFrame, strict: bool | Column = True) -> DataFrame:
     """Turn raw lines that passed the row rules into typed line columns."""
     return kept.select(
         F.col("invoice_no"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even
+from shelfwise.session import ensure_checkpoint_dir
 
 LEAD_TIME_DAYS = 7
 SERVICE_Z = 1.65
@@ -104,6 +105,35 @@ def stock_risk_counts(plan: DataFrame) -> DataFrame:
     )
 
 
+def purchase_orders(plan: DataFrame, stock: DataFrame) -> DataFrame:
+    """What to order of each SKU whose counted stock is below its reorder point.
+
+    SKUs without a count get no order: the plan's own stock figure is an estimate.
+    """
+    counted = stock.select("stock_code", "counted_at", "on_hand")
+    short = plan.select("stock_code", "reorder_point").join(counted, "stock_code").filter("on_hand < reorder_point")
+    return short.select(
+        "stock_code", "counted_at", "on_hand", "reorder_point",
+        (F.col("reorder_point") - F.col("on_hand")).alias("order_units"),
+    )
+
+
+def place_orders(spark, path: str, orders: DataFrame) -> None:
+    """Append the orders to the table at ``path``; a stock count that has led to an order leads to no other.
+
+    The table is partitioned by the day of the count, so only days with new orders are compared.
+    """
+    from shelfwise.plans.store import read_table_or_none, rows_near, write_table
+
+    ensure_checkpoint_dir(spark)
+    incoming = orders.withColumn("count_day", F.to_date("counted_at")).checkpoint()
+    placed = read_table_or_none(spark, path)
+    if placed is not None:
+        known = rows_near(placed, incoming, "count_day").select("stock_code", "counted_at")
+        incoming = incoming.join(known, ["stock_code", "counted_at"], "left_anti")
+    write_table(incoming, path, mode="append", partition_by=["count_day"])
+
+
 def latest_stock_counts(counts: DataFrame) -> DataFrame:
     """The latest count per SKU (ties to the larger count id), ignoring null figures.
 

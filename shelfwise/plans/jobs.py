@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, baskets, cleaning, customers, features, forecast, inventory, pricing, reviews, sales
+from shelfwise.operators import approx, baskets, cancellations, cleaning, customers, features, forecast, inventory, pricing, reviews, sales
 from shelfwise.plans import analysis, stages
-from shelfwise.plans.store import materialize, write_table
+from shelfwise.plans.store import materialize, read_table_or_empty, write_table
 from shelfwise.session import ensure_checkpoint_dir, fresh_key, stable_key, work_path
 from shelfwise.sources.tables import read_invoice_lines, read_lexicon, read_reviews, read_stock_counts
 
@@ -121,6 +121,11 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_pairs(cleaning.passing_lines(read_invoice_lines(spark, data_dir)), top, N_TOP)
 
 
+def cancelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancellation with the sale it reverses, so that demand can leave out orders that never stood."""
+    return cancellations.cancelled_sales(read_invoice_lines(spark, data_dir))
+
+
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales(cleaned(spark, data_dir))
 
@@ -233,6 +238,15 @@ def catalogue_inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.stock_policy(fc)
 
 
+def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order what counted stock lacks to its reorder point, for the whole catalogue, into a new orders table."""
+    path = work_path(spark, "purchase_orders", fresh_key())
+    stock = inventory.latest_stock_counts(read_stock_counts(spark, data_dir))
+    orders = inventory.purchase_orders(catalogue_inventory_plan(spark, data_dir), stock)
+    inventory.place_orders(spark, path, orders)
+    return read_table_or_empty(spark, path, orders.schema).select(orders.columns)
+
+
 # ---------------------------------------------------------------- pricing
 
 def weekly_price_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,6 +353,11 @@ def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.product_sentiment_summary(reviews.score_reviews(feed, read_lexicon(spark, data_dir)), feed)
 
 
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that recur in negative reviews, for naming complaint themes."""
+    return reviews.complaint_terms(read_reviews(spark, data_dir), read_lexicon(spark, data_dir))
+
+
 def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the review feed into a new reviews table keyed by review id and return the table."""
     path = work_path(spark, "reviews_by_day", fresh_key())

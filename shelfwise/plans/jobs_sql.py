@@ -515,6 +515,22 @@ INVENTORY_WITH_STOCK_COUNTS_SQL = _TOP_FEATURES + _BEST_RANKED + _LATEST_STOCK +
 
 CATALOGUE_INVENTORY_PLAN_SQL = _ALL_FEATURES + _inventory("fmean", with_description=False) + "SELECT * FROM inv"
 
+PURCHASE_ORDERS_SQL = f"""
+SELECT stock_code, s.counted_at, s.on_hand, p.reorder_point, p.reorder_point - s.on_hand AS order_units
+FROM ({CATALOGUE_INVENTORY_PLAN_SQL}) p JOIN ({CURRENT_STOCK_ON_HAND_SQL}) s USING (stock_code)
+WHERE s.on_hand < p.reorder_point
+"""
+
+STOCK_POSITION_SQL = CLEANED_LINES_CTE + f"""
+stock AS ({CURRENT_STOCK_ON_HAND_SQL}),
+sold AS (
+    SELECT s.stock_code, CAST(sum(l.quantity) AS BIGINT) AS units
+    FROM stock s JOIN lines l ON l.stock_code = s.stock_code AND l.invoice_ts > s.counted_at GROUP BY s.stock_code
+)
+SELECT stock_code, counted_at, on_hand, coalesce(units, 0) AS sold_since, on_hand - coalesce(units, 0) AS expected_on_hand
+FROM stock LEFT JOIN sold USING (stock_code)
+"""
+
 WEEKLY_PRICE_QUANTITY_SQL = CLEANED_LINES_CTE + _PRICING + "x AS (SELECT 1) SELECT * FROM weekly"
 
 PRICE_ELASTICITY_SQL = CLEANED_LINES_CTE + _PRICING + "x AS (SELECT 1) SELECT * FROM elasticity"
@@ -603,6 +619,20 @@ FROM scored s JOIN reviews r USING (review_id)
 WHERE s.stock_code IS NOT NULL GROUP BY s.stock_code
 """
 
+COMPLAINT_TERMS_SQL = _SCORES + r"""
+, texts AS (SELECT DISTINCT ON (review_id) review_id, review_text FROM product_reviews),
+terms AS (
+    SELECT DISTINCT review_id, sentiment, unnest(regexp_extract_all(lower(review_text), '[\p{L}\p{Nd}'']+')) AS term
+    FROM scored JOIN texts USING (review_id)
+)
+SELECT term, count(*) AS reviews, count(*) FILTER (WHERE sentiment = 'Negative') AS negative,
+       (count(*) FILTER (WHERE sentiment = 'Negative') / count(*))
+           / (SELECT count(*) FILTER (WHERE sentiment = 'Negative') / count(*) FROM scored) AS lift
+FROM terms
+WHERE regexp_matches(term, '\p{L}') AND term NOT IN (SELECT lower(token) FROM sentiment_words)
+GROUP BY term HAVING count(*) FILTER (WHERE sentiment = 'Negative') > 0
+"""
+
 REVIEW_FEED_UPSERT_SQL = """
 SELECT DISTINCT ON (review_id) review_id, stock_code, customer_id, review_ts, rating, review_text
 FROM product_reviews ORDER BY review_id
