@@ -202,6 +202,11 @@ def forecast_accuracy_by_volume(spark: SparkSession, data_dir: str) -> DataFrame
     return forecast.accuracy_by_volume(fc.series, fc.features, fc.holdout)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's forecasts from three past dates, compared with what was sold."""
+    return stages.forecast_backtest(sales.daily_sku_demand(cleaned(spark, data_dir)), HORIZON)
+
+
 # ---------------------------------------------------------------- inventory
 
 def inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import customers, features, forecast, inventory, pricing, reviews, sales
@@ -110,6 +110,28 @@ def catalogue_forecast(tx: DataFrame, horizon: int = forecast.DEFAULT_HORIZON, m
     return forecast_from_series(sales.daily_sku_demand(tx), None, horizon, model)
 
 
+def forecast_backtest(series: DataFrame, horizon: int = forecast.DEFAULT_HORIZON, folds: int = 3) -> DataFrame:
+    """Forecasts repeated from ``folds`` past dates, each day ahead beside the units sold on it.
+
+    The cutoffs lie 1, 2, ... horizons before a SKU's last day. A model is fitted
+    for each from the days up to it alone; a cutoff with too little history is
+    skipped. Every SKU and cutoff is a series of its own, so all are fitted in parallel.
+    """
+    ensure_checkpoint_dir(series.sparkSession)
+    last = F.max("ds").over(Window.partitionBy("stock_code"))
+    each = series.withColumn("last_ds", last).withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds)))).select(
+        F.concat_ws(":", "fold", "stock_code").alias("stock_code"), "ds", "units",
+        F.expr(f"date_sub(last_ds, fold * {int(horizon)})").alias("cutoff")).checkpoint()
+    history = each.filter("ds <= cutoff").select("stock_code", "ds", "units")
+    feats = features.forecast_features(history)
+    modelled = forecast.model_forecast(fitted_models(feats, horizon))
+    baseline = forecast.rolling_mean_forecast(history, horizon).withColumnRenamed("forecast_units", "baseline_units")
+    return modelled.join(baseline, ["stock_code", "step", "ds"]).join(each, ["stock_code", "ds"]).select(
+        F.substring_index("stock_code", ":", 1).alias("fold"), "*").select(
+        F.expr("substring(stock_code, length(fold) + 2)").alias("stock_code"),
+        "cutoff", "step", "ds", "units", "forecast_units", "baseline_units")
+
+
 def stock_policy(fc: DemandForecast, stock: DataFrame | None = None, lead_time: int = inventory.LEAD_TIME_DAYS,
                  z: float = inventory.SERVICE_Z) -> DataFrame:
     """Stock policy per forecast code; ``stock`` (stock_code, on_hand) replaces the demand proxy."""
