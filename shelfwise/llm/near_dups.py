@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.frames import fresh_name
-from shelfwise.llm.words import Words, mix, run_hashes, runs, slices
+from shelfwise.llm.words import Words, mix, run_hashes, slices
 from shelfwise.session import ensure_checkpoint_dir, ship_package
 
 SHINGLE_WORDS = 5
@@ -27,22 +27,22 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 36, 7
 #: Shingles that one comparison holds; larger families are compared in pairs of blocks.
 BLOCK_SHINGLES = 4_000_000
+SORTED_TEXTS = 1 << 11
 
 
 def shingle_sets(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingles of some texts, one text after the other, and where each text's begin."""
     words = Words(buffer, offsets, lower=True)
-    hashes = words.hashes()
-    full, at = runs(hashes, words, SHINGLE_WORDS)
+    stop = np.repeat(words.first[1:], words.counts)
+    at = np.flatnonzero((stop - np.arange(len(words)) >= SHINGLE_WORDS) | (words.place() == 0))
+    full = run_hashes(words.hashes(), at, np.minimum(at + SHINGLE_WORDS, stop[at]))
     doc = words.text_of_word()[at]
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE_WORDS))
-    full = np.r_[full, run_hashes(hashes, words.first[short], words.first[short + 1])]
-    doc = np.r_[doc, short]
-    shift = np.uint64(int(len(words.counts)).bit_length())
-    both = np.sort((doc.astype(np.uint64) << (np.uint64(64) - shift)) | (full >> shift))
-    both = both[np.r_[True, both[1:] != both[:-1]][: len(both)]]
-    begin = np.searchsorted(both >> (np.uint64(64) - shift), np.arange(len(words.counts) + 1, dtype=np.uint64))
-    return (both << shift) >> np.uint64(11), begin
+    # A shingle is the upper 53 bits of its hash; the other 11 number the texts that are sorted at once.
+    both = ((doc % SORTED_TEXTS).astype(np.uint64) << np.uint64(53)) | (full >> np.uint64(11))
+    for some in np.split(both, np.searchsorted(doc, np.arange(SORTED_TEXTS, len(words.counts), SORTED_TEXTS))):
+        some.sort()
+    new = np.r_[True, (both[1:] != both[:-1]) | (doc[1:] != doc[:-1])][: len(both)]
+    return both[new] & np.uint64((1 << 53) - 1), np.searchsorted(doc[new], np.arange(len(words.counts) + 1))
 
 
 def band_keys(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.near_dups import drop_near_duplicates, near_duplicates
+from shelfwise.llm.near_dups import drop_near_duplicates, near_duplicates, shingle_sets
+from shelfwise.llm.words import slices
 
 
 def shingles(text):
@@ -52,6 +55,27 @@ def test_groups_match_all_pairs(spark, percent):
     assert got == brute(rows, percent)
 
 
+def test_shingles_do_not_depend_on_the_texts_around():
+    text = "a short text of some eight or nine words"
+    few, many = [text, "b"], ["b", None, text] * 3000 + [text]
+    (_, *one), = slices(pa.array(few))
+    (_, *other), = slices(pa.array(many))
+    (alone, ends), (among, begin) = shingle_sets(*one), shingle_sets(*other)
+    sets = [among[a:b].tolist() for a, b in zip(begin, begin[1:])]
+    assert len(sets) == len(many) and ends.tolist() == [0, 5, 6]
+    assert all(s == {text: alone[:5].tolist(), "b": alone[5:].tolist(), None: []}[t] for s, t in zip(sets, many))
+    assert np.all(np.diff(alone[:5].astype(np.int64)) > 0)
+
+
+def test_copies_of_short_texts_meet_across_tasks(spark):
+    many = [(i, f"note {i} says {i * 7} and {i * 11} again {i}") for i in range(6000)]
+    few = [(10_000 + i, many[i * 900][1]) for i in range(6)]
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame(many, schema).coalesce(1).union(spark.createDataFrame(few, schema).coalesce(1))
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).where("not kept").collect()}
+    assert got == {10_000 + i: i * 900 for i in range(6)}
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(5, text, 1), (3, text, 2), (3, text, 2), (9, "alone here", 3), (None, text, 4), (4, None, 5)], "doc_id long, text string, kept int")
