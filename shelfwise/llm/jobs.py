@@ -33,7 +33,8 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of at least 50 words that occur earlier: one row each, with the document that had it first.
 
-    ``start`` and ``length`` count words of the document ``doc_id``.
+    ``start`` and ``length`` count words of the document ``doc_id``. A passage put
+    together from several documents has a row for each part, from where the next one's begins.
     """
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     found = remove_repeated_passages(docs).select("doc_id", F.explode("removed").alias("passage"))

@@ -7,13 +7,15 @@ The search has three steps, each an ordinary grouped exchange:
 2. around each repeated anchor the document extends left and right: it hashes
    every window of the wanted width that holds the anchor, and equal windows
    meet again, so that each window learns whether it occurs earlier;
-3. the words under windows that occur earlier are marked in their document.
+3. the words under windows that occur earlier are marked in their document,
+   with the document that had the window first.
 
 "Earlier" means in a document with a smaller ``doc_id``, or further up in the
 same document. Only hashes and positions travel in steps 1 and 2, packed as one
 row for each pair of task batch and group. A run that many documents share is
 settled inside each batch first and then sends a single entry, so no group
-grows with the number of copies.
+grows with the number of copies. What that entry learns about the first
+occurrence holds for the copies settled with it, which refer to it.
 """
 
 from __future__ import annotations
@@ -34,10 +36,10 @@ ANCHOR_WORDS = 10
 #: Anchors that a task packs at once, which bounds its memory.
 SENT_TOGETHER = 1_000_000
 
-_CHUNK = "part int, settled boolean, keys binary, docs binary, counts binary, gaps binary, codes binary, origins binary"
+_CHUNK = "part int, settled boolean, keys binary, docs binary, counts binary, gaps binary, codes binary, origins binary, shifts binary"
 _CHUNK_ARROW = pa.schema(
     [("part", pa.int32()), ("settled", pa.bool_())]
-    + [(name, pa.binary()) for name in ("keys", "docs", "counts", "gaps", "codes", "origins")]
+    + [(name, pa.binary()) for name in ("keys", "docs", "counts", "gaps", "codes", "origins", "shifts")]
 )
 
 #: From the hashes of a slice's anchor-length runs, their first words and the words: which to send, and which are index entries.
@@ -57,12 +59,16 @@ def _values(data: bytes, kind) -> np.ndarray:
 
 
 class Entries:
-    """Positions in documents with a code each: parallel arrays, with documents by index."""
+    """Positions in documents with a code each: parallel arrays, with documents by index.
 
-    def __init__(self, keys, docs, doc, place, code, origin=None):
+    ``origin`` is the document that had the window first. With ``shift`` it is
+    the key of the document whose entry stands for this one, that many places on.
+    """
+
+    def __init__(self, keys, docs, doc, place, code, origin=None, shift=None):
         self.keys, self.docs = keys, docs
         self.doc, self.place, self.code = doc, place, code
-        self.origin = origin
+        self.origin, self.shift = origin, shift
 
     def chunks(self, part: np.ndarray, settled: bool, chosen: np.ndarray) -> list[dict]:
         """The chosen entries as one row for each part."""
@@ -84,6 +90,7 @@ class Entries:
                 "gaps": _planes(gaps.astype(np.uint32)),
                 "codes": b"" if settled else _planes(self.code[order[a:b]]),
                 "origins": b"" if self.origin is None or not len(self.origin) else _planes(self.origin[order[a:b]]),
+                "shifts": b"" if self.shift is None or not len(self.shift) else _planes(self.shift[order[a:b]]),
             })
         return rows
 
@@ -101,6 +108,7 @@ class Entries:
             place,
             join([_values(r["codes"], code_kind) for r in rows], code_kind) if code_kind else None,
             join([_values(r["origins"], np.int64) for r in rows if r["origins"]], np.int64),
+            join([_values(r["shifts"], np.int64) for r in rows if r["shifts"]], np.int64),
         )
 
 
@@ -123,13 +131,13 @@ def _repeated(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _later(e: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries whose window occurs earlier, the document of its first occurrence, and the first occurrences."""
+    """Entries whose window occurs earlier, the first occurrence of each one's window, and all first occurrences."""
     order = np.lexsort((e.place, e.docs[e.doc], e.code))
     code, place, doc = e.code[order], e.place[order], e.docs[e.doc[order]]
     head = np.r_[True, code[1:] != code[:-1]][: len(code)]
     first = np.flatnonzero(head)[np.cumsum(head) - 1] if len(code) else np.zeros(0, np.int64)
     later = (place != place[first]) | (doc != doc[first])
-    return order[later], doc[first[later]], order[head]
+    return order[later], order[first[later]], order[head]
 
 
 def repeated_windows(docs: DataFrame, width: int, anchors: Anchors, id_column: str = "doc_id",
@@ -141,6 +149,7 @@ def repeated_windows(docs: DataFrame, width: int, anchors: Anchors, id_column: s
     and that is an index entry on one. Returns all columns of ``docs`` with the
     text as it is left, ``n_words``, ``n_removed`` and ``removed``: for each
     stretch its first word, its length and the document it occurred in first.
+    Where the windows begin to come from another document, so does a stretch.
     Columns of these names are replaced. With ``cut`` the kept text stays as it
     was written; otherwise its words are joined by one space.
 
@@ -216,29 +225,40 @@ def repeated_windows(docs: DataFrame, width: int, anchors: Anchors, id_column: s
             found.append((row + words.text_of_word()[starts], words.place()[starts], hashes[held]))
         doc, place, code = (np.concatenate(x) for x in zip(*found))
         e = Entries(own, docs_of, doc, place, code)
-        later, origin, first = _later(e)
-        e.origin = np.zeros(len(doc), np.int64)
-        e.origin[later] = origin
+        later, source, first = _later(e)
+        e.origin, e.shift = np.zeros((2, len(doc)), np.int64)
+        e.origin[later], e.shift[later] = own[doc[source]], place[source] - place[later]
         out += e.chunks(home(own)[doc], True, later)
-        e.origin = None
+        e.origin = e.shift = None
         return _table(out + e.chunks(((code >> np.uint64(20)) % np.uint64(parts)).astype(np.int64), False, first))
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         e = Entries.read([r for r in rows if not r["settled"]], np.uint64)
-        later, origin, _ = _later(e)
-        e.origin = np.zeros(len(e.doc), np.int64)
-        e.origin[later] = origin
+        later, source, _ = _later(e)
+        e.origin, e.shift = np.zeros(len(e.doc), np.int64), None
+        e.origin[later] = e.docs[e.doc[source]]
         return _table([r for r in rows if r["settled"]] + e.chunks(home(e.keys)[e.doc], True, later))
 
     kept_columns = docs.columns
 
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
-        e = Entries.read(right.to_pylist())
-        own, row_key = np.unique(left[key].to_numpy(), return_inverse=True)
-        window_key = np.searchsorted(own, e.keys)[e.doc]
-        order = np.lexsort((e.place, window_key))
-        window_key, place, origin = window_key[order], e.place[order], e.origin[order]
+        rows = right.to_pylist()
+        own, some, row_key = np.unique(left[key].to_numpy(), return_index=True, return_inverse=True)
+        docs_of = left[id_column].cast(pa.int64()).fill_null(-(1 << 63)).to_numpy()[some]
+        e = Entries.read([r for r in rows if not r["shifts"]])
+        window = (np.searchsorted(own, e.keys)[e.doc] << 32) | e.place
+        order = np.argsort(window)
+        window, origin = window[order], e.origin[order]
+        e = Entries.read([r for r in rows if r["shifts"]])
+        source = np.searchsorted(own, e.origin)
+        stands = (source << 32) | (e.place + e.shift)
+        told = np.searchsorted(window, stands)
+        known = np.r_[window, -1][told] == stands
+        origin = np.r_[origin, np.where(known, np.r_[origin, 0][told], docs_of[source])]
+        window = np.r_[window, (np.searchsorted(own, e.keys)[e.doc] << 32) | e.place]
+        order = np.argsort(window)
+        window_key, place, origin = window[order] >> 32, window[order] & 0xFFFFFFFF, origin[order]
         pieces = []
         for row, buffer, offsets in slices(left[text_column]):
             words = Words(buffer, offsets)
@@ -269,8 +289,9 @@ def _without(words: Words, at: np.ndarray, origin: np.ndarray, width: int, cut:
     np.add.at(cover, at, 1)
     np.add.at(cover, at + width, -1)
     gone = np.cumsum(cover)[:-1] > 0
-    source = np.zeros(len(words) + 1, np.int64)
-    source[at] = origin
+    source, window = np.zeros((2, len(words)), np.int64)
+    source[at], window[at] = origin, at
+    source = source[np.maximum.accumulate(window)]
     total = np.r_[0, np.cumsum(gone)]
     n_removed = total[words.first[1:]] - total[words.first[:-1]]
     buffer, kept = words.buffer, np.flatnonzero(~gone)
@@ -297,7 +318,7 @@ def _without(words: Words, at: np.ndarray, origin: np.ndarray, width: int, cut:
     text = pa.Array.from_buffers(pa.large_string(), len(words.counts), [None, pa.py_buffer(size[words.offsets].astype(np.int64)), pa.py_buffer(buffer[keep].tobytes())])
     doc = words.text_of_word()
     joined = np.zeros(len(words), bool)
-    joined[1:] = gone[:-1] & (doc[1:] == doc[:-1])
+    joined[1:] = gone[:-1] & (doc[1:] == doc[:-1]) & (source[1:] == source[:-1])
     heads = np.flatnonzero(gone & ~joined)
     ends = np.flatnonzero(gone & ~np.r_[joined[1:] & gone[1:], False][: len(words)]) + 1
     per_doc = np.searchsorted(heads, words.first).astype(np.int32)

@@ -9,7 +9,7 @@ from shelfwise.llm.suffix_dedup import remove_repeated_passages
 
 
 def brute(rows, width):
-    """Per row: the words, and which of them lie under a window that occurs earlier."""
+    """Per row: the words, which of them lie under a window that occurs earlier, and the stretches by first document."""
     split = [(d, (t or "").replace("\n", " ").split()) for d, t in rows]
     first = {}
     for d, w in split:
@@ -18,11 +18,18 @@ def brute(rows, width):
             first[k] = min(first.get(k, (d, p)), (d, p))
     out = []
     for d, w in split:
-        gone = [False] * len(w)
+        gone, source, stretches = [False] * len(w), [None] * len(w), []
         for p in range(len(w) - width + 1):
-            if first[tuple(w[p : p + width])] < (d, p):
+            k = first[tuple(w[p : p + width])]
+            if k < (d, p):
                 gone[p : p + width] = [True] * width
-        out.append((d, w, gone))
+                source[p : p + width] = [k[0]] * width
+        for p, s in enumerate(source):
+            if s is not None and (p == 0 or source[p - 1] != s):
+                stretches.append([p, 0, s])
+            if s is not None:
+                stretches[-1][1] += 1
+        out.append((d, w, gone, [tuple(s) for s in stretches]))
     return out
 
 
@@ -48,12 +55,12 @@ def test_matches_brute_force(spark, operator, width, seed):
     docs = spark.createDataFrame([(d, t, "x", 7) for d, t in rows], "doc_id long, text string, part string, key int").repartition(5)
     got = {r.doc_id: r for r in operator(docs).collect()}
     assert len(got) == len(rows)
-    for d, w, gone in brute(rows, width):
+    for d, w, gone, stretches in brute(rows, width):
         r = got[d]
         assert (r.n_words, r.n_removed, r.part, r.key) == (len(w), sum(gone), "x", 7), d
         assert (r.text or "").split() == [x for x, g in zip(w, gone) if not g], d
         assert sum(s.length for s in r.removed) == sum(gone)
-        assert all(s.first_doc_id <= d for s in r.removed)
+        assert [(s.start, s.length, s.first_doc_id) for s in r.removed] == stretches, d
     assert got[60].text is None and any(r.n_removed for r in got.values())
 
 
