@@ -6,7 +6,8 @@ two. It does not depend on the order of the paragraphs, and paragraphs can be
 added to it or taken away without the text. Close fingerprints mean that
 documents have much in common.
 
-A vector has 120 numbers, packed four to a long with 15 bits each.
+A vector has 120 numbers, packed two to a long with 30 bits each, which hold the
+number of pieces of any string: two gigabytes have fewer than 2**30.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PIECE = r"[^\n]{1,64}"
-_LANE_BITS, _LANES, _SHIFTS, _SEEDS = 15, 4, 15, 2
+_LANE_BITS, _LANES, _SHIFTS, _SEEDS = 30, 2, 30, 2
 _ONES = sum(1 << (_LANE_BITS * lane) for lane in range(_LANES))
 _MODULUS_MASK = (1 << (_LANE_BITS * _LANES)) - 1
 

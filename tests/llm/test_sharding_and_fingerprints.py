@@ -44,7 +44,7 @@ def test_fingerprints_add_up(spark):
         (fp.subtract(f["both"], f["b"]) == f["a"]).alias("taken"), (f["a"] == f["b"]).alias("different"),
         fp.likeness(f["a"], f["turned"]).alias("same"), fp.as_text(f["a"]).alias("text")).first()
     assert (r.order, r.added, r.taken, r.different, r.same) == (True, True, True, False, 1.0)
-    assert len(r.text) == 32 * 15
+    assert len(r.text) == 62 * 15
 
 
 def test_likeness_tracks_shared_text(spark):
@@ -58,6 +58,15 @@ def test_likeness_tracks_shared_text(spark):
     assert [r.x for r in odd.select(pair.alias("x")).collect()] == [1.0, 0.0, 1.0]
 
 
+def test_likeness_of_very_long_texts(spark):
+    own, other = ([f"{name}{i}" for i in range(72_000)] for name in "ab")
+    rows = [(0.0, own, other), (0.5, own, own[:36_000] + other[36_000:]), (0.67, own, own[:36_000]), (0.0, own, ["short"]), (1.0, ["same"] * 72_000, ["same"] * 71_000)]
+    df = spark.createDataFrame([(x, "\n".join(a), "\n".join(b)) for x, a, b in rows], "x double, a string, b string")
+    vectors = df.select("x", fp.fingerprint(F.col("a")).alias("a"), fp.fingerprint(F.col("b")).alias("b")).localCheckpoint()
+    got = vectors.select("x", fp.likeness(F.col("a"), F.col("b")).alias("y")).collect()
+    assert all(abs(r.x - r.y) < 0.25 for r in got), got
+
+
 def test_next_row(spark):
     ids = sorted({int(x) for x in np.random.default_rng(2).integers(-500, 9000, 400)})
     table = spark.createDataFrame([(i, f"t{i}", 1) for i in ids], "doc_id long, text string, part int").repartition(6)
