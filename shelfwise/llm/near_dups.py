@@ -95,6 +95,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     alone. Rows that repeat an id are judged each by its own text; a null id
     counts as larger than all others.
     """
+    return _judged(docs, percent, id_column, text_column).drop("row", "first")
+
+
+def _judged(docs: DataFrame, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """The result of :func:`near_duplicates` with a hash of each row's id and text, ``row``, and that of its group's first row."""
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
@@ -165,19 +170,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
              .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
              .mapInArrow(compare, "a long, b long"))
     groups = connected_components(links)
-    rooted = nodes.join(groups, nodes["row"] == groups["node"], "left").select(*alike, "id", F.coalesce("component", "row").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    found = rooted.join(least, "root").select(*alike, "component_id")
+    rooted = nodes.join(groups, nodes["row"] == groups["node"], "left").select(*alike, "id", "row", F.coalesce("component", "row").alias("root"))
+    least = rooted.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"))
+    found = rooted.join(least, "root").select(*alike, F.col("least.id").alias("component_id"), F.col("least.row").alias("first"))
     return (signed.join(found, alike, "left")
-            .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+            .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), "row", "first")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: that with the smallest id.
+    """``docs`` with one row of each group of near-duplicates: that with the smallest id.
 
-    Of rows that repeat an id one stays; rows with a null id go where a row with an id is alike.
+    Rows are judged by id and text, so those that share an id, or have none, all
+    stay unless their texts are alike. Null and blank texts resemble nothing and stay.
     """
-    kept = fresh_name(docs, "kept_id")
-    stay = near_duplicates(docs, percent, id_column, text_column).where("kept").select(F.col("doc_id").alias(kept)).distinct()
-    return docs.join(stay, docs[id_column].cast("long").eqNullSafe(stay[kept])).drop(kept).dropDuplicates([id_column])
+    row = fresh_name(docs, "row")
+    filled = F.coalesce(F.col(text_column), F.lit("")).rlike(r"[^ \t-\r]")
+    stay = _judged(docs, percent, id_column, text_column).where("row = first").select(F.col("row").alias(row)).distinct()
+    first = docs.where(filled).withColumn(row, F.xxhash64(id_column, text_column)).join(stay, row).dropDuplicates([row]).drop(row)
+    return first.union(docs.where(~filled))

@@ -85,6 +85,13 @@ def test_one_of_each_group_stays(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none_stay_unless_alike(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(None, one), (None, two), (None, two + " end"), (7, three), (7, four), (7, four), (None, None), (None, " "), (7, None)]
+    got = [tuple(r) for r in drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(got) == 7 and set(got) - {(None, two), (None, two + " end")} == {(None, one), (7, three), (7, four), (None, None), (None, " "), (7, None)}
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(0, 20)] + [(101, 100), (102, 100), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "x long, y long")).collect()}
