@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -53,25 +54,27 @@ def _outside(name: str, attributes: str, above: list) -> bool:
     return any(word in _OUTSIDE_NAMES for value in _NAMED.findall(attributes) for word in _WORD.findall(value.lower()))
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The path of containers and block elements to each block of text outside the left-out elements, and the text."""
-    above: list[tuple[str, bool]] = []
+def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """The path of containers and block elements to each block of text outside the left-out elements, where each of them begins, and the text."""
+    above: list[tuple[str, bool, int]] = []
     held: list[str] = []
     path: tuple[str, ...] = ()
+    begins: tuple[int, ...] = ()
     at = 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            yield path, text
+            yield path, begins, text
 
     while at < len(page):
         token = _TOKEN.search(page, at)
         if not above or not above[-1][1]:
             text = page[at : token.start() if token else len(page)]
-            if text and not text.isspace() and not held:
+            if text and not text.isspace() and all(not x or x.isspace() for x in held):
                 path = tuple(x[0] for x in above if x[0] not in _INLINE)
+                begins = tuple(x[2] for x in above if x[0] not in _INLINE)
             held.append(text)
         if not token:
             break
@@ -103,7 +106,7 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             at = end.end() if end else len(page)
             continue
         if not token[3].endswith("/") or name not in ("svg", "path"):
-            above.append((name, bool(above and above[-1][1]) or _outside(name, token[3], above)))
+            above.append((name, bool(above and above[-1][1]) or _outside(name, token[3], above), token.start()))
     yield from block()
 
 
@@ -113,11 +116,11 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     paths: dict[tuple[str, ...], list[float]] = {}
-    for path, text in blocks:
+    for path, _, text in blocks:
         sums = paths.setdefault(path, [0.0, 0.0, 0.0])
         for i, x in enumerate((len(text), len(_MARKS.findall(text)), 1)):
             sums[i] += x
-    ratio = np.array([[paths[path][0] / paths[path][2], (paths[path][1] + 1) / paths[path][2]] for path, _ in blocks])
+    ratio = np.array([[paths[path][0] / paths[path][2], (paths[path][1] + 1) / paths[path][2]] for path, _, _ in blocks])
     window = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     window /= window.sum()
     near = np.pad(ratio, ((2, 2), (0, 0)), mode="edge")
@@ -132,9 +135,13 @@ def main_text(page: str | None) -> str:
         end = max((i for i, name in enumerate(path) if name in _CONTAINERS), default=-1)
         return path[: end + 1]
 
-    articles = {container(path) for (path, _), good in zip(blocks, chosen) if good}
-    whole = {path for path in articles if path and path[-1] in ("article", "main")}
-    return "\n".join(text for path, text in blocks if container(path) in (whole or articles))
+    good = [(container(path), begins) for (path, begins, _), passed in zip(blocks, chosen) if passed]
+    whole = {path for path, _ in good if path and path[-1] in ("article", "main")}
+    if whole:
+        return "\n".join(text for path, _, text in blocks if container(path) in whole)
+    path, shared = good[0][0], commonprefix([begins[: len(path)] for path, begins in good])
+    shared = shared[: len(container(path[: len(shared)]))]
+    return "\n".join(text for _, begins, text in blocks if begins[: len(shared)] == shared)
 
 
 def _main_texts(pages: pd.Series) -> pd.Series:

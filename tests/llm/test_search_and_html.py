@@ -25,6 +25,14 @@ def test_article_text(spark):
     assert got == {1: "", 2: "", 3: expected, 4: "plain text", 5: "<" * 50, 6: "deep"}
 
 
+def test_article_in_a_plain_div_is_whole():
+    prose = "<p>A sentence, of some length, that reads like prose. And another one.</p>" * 4
+    table = "<table><tr><td>Size</td><td><b>12</b></td></tr></table>"
+    page = f"<body><div><a>x</a></div><div><div><h2>Heading</h2></div>{prose}{table}{prose}</div><div><a>y</a></div></body>"
+    assert main_text(page).split("\n")[0] == "Heading" and main_text(page).split("\n")[5:7] == ["Size", "12"]
+    assert len(main_text(page).split("\n")) == 11
+
+
 def brute(ids, vectors, queries, k):
     out = []
     for q in queries:
