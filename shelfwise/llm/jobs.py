@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import fingerprints
 from shelfwise.llm.block_dedup import remove_repeated_substrings
 from shelfwise.llm.html_text import extract_main_text
+from shelfwise.llm.language import fit_languages, held_out
 from shelfwise.llm.mixing import count_words, draw_mix
 from shelfwise.llm.near_dups import near_duplicates
 from shelfwise.llm.neighbours import with_next
@@ -18,7 +19,10 @@ from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.search import quantise, top_k
 from shelfwise.llm.sharding import shuffle_into_shards
 from shelfwise.llm.suffix_dedup import remove_repeated_passages
+from shelfwise.llm.token_alignment import align_tokens, count_links, score_links
 from shelfwise.llm.toxicity import score_toxicity
+from shelfwise.plans.store import materialize
+from shelfwise.session import fresh_key, work_path
 from shelfwise.sources.tables import read_table
 
 #: Words in a block of the mix: the error of a source's share is half of this at most.
@@ -30,6 +34,11 @@ def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
 
 
+def read_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """A SentencePiece model, found like :func:`read_tokenizer`."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of at least 50 words that occur earlier: one row each, with the document that had it first.
 
@@ -111,3 +120,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates, and whether it is the one to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]), percent=85)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that saw two thirds of their labels; the others are held out."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "lang", "text"])
+    model = fit_languages(docs.where(~held_out()))
+    return model.identify(docs.select("doc_id", held_out().alias("held_out"), "text")).select("doc_id", "held_out", "lang_pred", "score", "languages")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fall together in each document, and how common its token pairs are in all.
+
+    ``n_best`` counts links that no other link of the same first token surpasses
+    in documents; ``count_sum`` adds up the documents that hold each link.
+    """
+    aligned = align_tokens(read_table(spark, data_dir, "documents", ["doc_id", "text"]), read_tokenizer(name="byte_bpe_50k.json"), read_pieces())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    folder = work_path(spark, "aligned_tokens", fresh_key())
+    kept = aligned.withColumn("groups_sha256", digest).drop("groups").withColumn("row", F.monotonically_increasing_id())
+    stored = materialize(kept, f"{folder}/documents")
+    counts = materialize(count_links(stored), f"{folder}/links")
+    return score_links(stored, counts).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -11,7 +11,6 @@ wherever a word or a run of words stands, in any task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,15 +37,26 @@ def mix(h: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
 
 
-@lru_cache(maxsize=2)
+#: The powers in use. A plain dictionary, so that functions that need it can be sent to workers without this package.
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse modulo 2**64."""
-    both = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        steps = np.full(n, base, np.uint64)
-        steps[0] = 1
-        both.append(np.cumprod(steps, dtype=np.uint64))
-    return both[0], both[1]
+    if n not in _known_powers:
+        both = []
+        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+            steps = np.full(n, base, np.uint64)
+            steps[0] = 1
+            both.append(np.cumprod(steps, dtype=np.uint64))
+        _known_powers.clear()
+        _known_powers[n] = both[0], both[1]
+    return _known_powers[n]
+
+
+def byte_values(buffer: np.ndarray) -> np.ndarray:
+    """A well-mixed value for each byte, to be hashed in runs."""
+    return _BYTE[buffer]
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
