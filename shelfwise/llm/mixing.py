@@ -1,11 +1,12 @@
 """Mixing sources to target weights.
 
 The words of each source, its documents one after the other in a hashed order,
-are cut into blocks of a fixed length. A source gives as many blocks as its
-target asks for. They are spread over the output shards by multinomial draws,
-and each block slot finds its block through a pseudorandom permutation of the
-source's block numbers, a new one for each pass over the source. Slots and
-blocks meet by block number.
+are cut into blocks of a fixed length. Every output shard draws how many blocks
+it takes of each source: the whole part of the source's share of the shard, and
+the rest by a multinomial draw, which keeps each total near its target. A drawn
+slot finds its block through a pseudorandom permutation of the source's block
+numbers, a new one for each pass over the source. Slots and blocks meet by
+block number.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from shelfwise.session import ensure_checkpoint_dir, ship_package
 WEIGHTS = (5, 2, 1)
 #: No source gives more than this many times its own size.
 MAX_PASSES = 3
-OUTPUT_SHARDS = 64
+#: Blocks in an output shard.
+SHARD_BLOCKS = 16_384
 #: Slots that are looked up together.
 SLOTS_IN_RUN = 65_536
 
@@ -73,19 +75,34 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return value.astype(np.int64)
 
 
-def _slots(sources: DataFrame, block: int, seed: int) -> DataFrame:
-    """For each output shard and source, the slots it was dealt, each with the block it takes."""
+def shard_counts(expected: np.ndarray, shards: int, shard: int, seed: int) -> np.ndarray:
+    """How many blocks one output shard takes of each source, when all shards together should take about ``expected``."""
+    share = expected / shards
+    whole = np.floor(share)
+    left = share - whole
+    draw = np.random.default_rng([seed, shard])
+    count = int(left.sum() + draw.random())
+    return whole.astype(np.int64) + (draw.multinomial(count, left / left.sum()) if count else 0)
+
+
+def _slots(sources: DataFrame, block: int, seed: int, shard_blocks: int) -> DataFrame:
+    """For each output shard and source, the slots it drew, each with the block it takes.
+
+    One row for each source comes to the driver, never documents.
+    """
+    spark = sources.sparkSession
+    known = sorted((r for r in sources.collect() if r.source_size), key=lambda r: (r.source is None, r.source or ""))
+    names = [r.source for r in known]
+    blocks = np.array([-(-r.source_size // block) for r in known], np.int64)
+    passes = np.array([r.target // r.source_size for r in known])
+    expected = passes * blocks + np.array([r.target % r.source_size for r in known]) / block
+    shards = max(1, round(expected.sum() / shard_blocks))
+    keys = [int.from_bytes(hashlib.blake2b(f"{seed} {name}".encode(), digest_size=7).digest(), "big") for name in names]
+
     def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for row in part.itertuples():
-                if not row.source_size:
-                    continue
-                blocks = -(-row.source_size // block)
-                passes, left = divmod(row.target, row.source_size)
-                count = min(int(passes) * blocks + round(left / block), MAX_PASSES * blocks)
-                key = int.from_bytes(hashlib.blake2b(f"{seed} {row.source}".encode(), digest_size=7).digest(), "big")
-                drawn = np.random.default_rng(key).multinomial(count, np.full(OUTPUT_SHARDS, 1 / OUTPUT_SHARDS))
-                yield pd.DataFrame({"source": row.source, "blocks": blocks, "key": key, "shard": np.arange(OUTPUT_SHARDS), "begin": np.cumsum(drawn) - drawn, "n": drawn})
+            for shard in part["id"]:
+                yield pd.DataFrame({"source": names, "blocks": blocks, "key": keys, "shard": shard, "n": shard_counts(expected, shards, shard, seed) if names else []})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +110,10 @@ def _slots(sources: DataFrame, block: int, seed: int) -> DataFrame:
             number = permuted(slot % blocks, blocks, key.astype(np.uint64) + (slot // blocks).astype(np.uint64))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), pa.array(number)], names=["source", "shard", "block"])
 
-    dealt = sources.mapInPandas(deal, "source string, blocks long, key long, shard int, begin long, n long").where("n > 0")
+    drawn = spark.range(shards).mapInPandas(deal, "source string, blocks long, key long, shard int, n long").where("n > 0")
+    begin = F.sum("n").over(Window.partitionBy("source").orderBy("shard")) - F.col("n")
+    # No pass beyond the last one allowed: a source at its limit ignores what it drew above it.
+    dealt = drawn.withColumn("begin", begin).withColumn("n", F.least("n", MAX_PASSES * F.col("blocks") - F.col("begin"))).where("n > 0")
     last = F.col("begin") + F.col("n") - 1
     runs = dealt.select("source", F.explode(F.sequence("begin", last, F.lit(SLOTS_IN_RUN).cast("long"))).alias("low"), last.alias("last"), "blocks", "key", "shard")
     # A few rows here stand for many slots: a fixed number of partitions keeps them apart.
@@ -102,7 +122,7 @@ def _slots(sources: DataFrame, block: int, seed: int) -> DataFrame:
     return slots.mapInArrow(find, "source string, shard int, block long")
 
 
-def draw_mix(rows: DataFrame, block: int, seed: int = 0) -> DataFrame:
+def draw_mix(rows: DataFrame, block: int, seed: int = 0, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
     """What a mix takes of each document.
 
     ``rows`` has ``source``, ``size`` in words, and columns that tell the rows
@@ -110,14 +130,17 @@ def draw_mix(rows: DataFrame, block: int, seed: int = 0) -> DataFrame:
     repeats) and ``parts``: for each block that the document lies in, its first
     word there, the number of words, and how often the mix takes them. Rows that
     are equal in all columns are laid out one after the other. Empty documents
-    have no parts. The same rows give the same mix.
+    have no parts. The same rows and parameters give the same mix,
+    however the rows are partitioned.
     """
     spark = rows.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     columns = rows.columns
     number = F.xxhash64(F.lit(seed), *columns)
-    rows = rows.withColumn("bucket", F.pmod(number, F.lit(group_count(spark)))).checkpoint()
+    # Buckets are ranges of the hash, so that documents follow each other by hash alone, whatever the number of buckets.
+    bits = group_count(spark).bit_length()
+    rows = rows.withColumn("bucket", F.shiftright(number, 64 - bits)).checkpoint()
     own = Window.partitionBy("source", "bucket").orderBy(number, *columns).rowsBetween(Window.unboundedPreceding, 0)
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("held"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -131,7 +154,7 @@ def draw_mix(rows: DataFrame, block: int, seed: int = 0) -> DataFrame:
     lies = laid.where("size > 0").select("source", "end", "size", F.explode(F.sequence(F.floor(begin / block), F.floor((F.col("end") - 1) / block))).alias("block"))
     first = F.greatest(F.lit(0), F.col("block") * block - F.col("end") + F.col("size"))
     last = F.least(F.col("size"), (F.col("block") + 1) * block - F.col("end") + F.col("size"))
-    uses = _slots(sources, block, seed).groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(F.count("*").alias("times")).hint("merge")
+    uses = _slots(sources, block, seed, shard_blocks).groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(F.count("*").alias("times")).hint("merge")
     parts = (lies.join(uses, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
              .groupBy(F.col("source").alias("s"), F.col("end").alias("e"))
              .agg(F.sort_array(F.collect_list(F.struct(first.alias("first"), (last - first).alias("n"), F.coalesce("times", F.lit(0)).alias("times")))).alias("parts"))).hint("merge")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfwise.llm.mixing import count_words, draw_mix, mix_documents, permuted, source_targets
+from shelfwise.llm.mixing import count_words, draw_mix, mix_documents, permuted, shard_counts, source_targets
 
 
 def shared_out(sizes):
@@ -61,6 +61,28 @@ def test_taken_words_meet_the_targets(spark):
     assert draw_mix(narrow.limit(0), 16).count() == 0
 
 
+def test_the_mix_does_not_depend_on_the_partition_count(spark):
+    narrow = made_up(spark)[1].select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for count in ("3", "4", "50"):
+            spark.conf.set("spark.sql.shuffle.partitions", count)
+            found.append(Counter((r.doc_id, r.taken) for r in draw_mix(narrow, 16).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+
+
+def test_the_draw_of_each_shard_decides_what_is_taken(spark):
+    narrow = made_up(spark)[1].select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    one, many = ({(r.doc_id, r.taken) for r in draw_mix(narrow, 16, shard_blocks=n).collect()} for n in (10**9, 100))
+    assert 0 < len(one - many) < 100
+    expected = np.array([700.5, 0.0, 3.2, 96.3])
+    drawn = np.array([shard_counts(expected, 50, shard, 7) for shard in range(50)])
+    assert (drawn >= np.floor(expected / 50)).all() and len({tuple(d) for d in drawn}) == 3
+    assert (abs(drawn.sum(axis=0) - expected) < 15).all() and not drawn[:, 1].any()
+
+
 def test_mixed_documents_hold_what_was_taken(spark):
     rows, docs = made_up(spark)
     whole = {i: (t or "").split() for i, t, _, _ in rows}
