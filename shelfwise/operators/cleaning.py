@@ -95,7 +95,11 @@ def sku_caps(lines: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
     # would push below the de-duplication and stop the cleaning plan from
     # sharing one de-duplication shuffle between its two branches. A null
     # code never matches the equi-join that applies the caps.
-    counts = lines.groupBy("stock_code", "quantity").agg(F.count(F.lit(1)).alias("cnt"))
+    return caps_from_counts(lines.groupBy("stock_code", "quantity").agg(F.count(F.lit(1)).alias("cnt")), q)
+
+
+def caps_from_counts(counts: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
+    """As ``sku_caps``, from the number of lines (``cnt``) of each SKU and quantity."""
     by_sku = Window.partitionBy("stock_code")
     running = by_sku.orderBy("quantity").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n = F.col("n_lines")
@@ -172,7 +176,11 @@ def clean_transactions(raw: DataFrame, q: float = CAP_QUANTILE, strict: bool = T
 
 def bulk_order_anomalies(raw: DataFrame, q: float = CAP_QUANTILE) -> DataFrame:
     """Lines whose quantity was above their SKU's cap, with both quantities and the cap."""
-    return capped_lines(raw, q).filter(F.col("is_bulk_anomaly")).select(
+    # Written as one value over both sides of the join: a condition on the lines
+    # alone would move below one of the two uses of the de-duplicated lines,
+    # which would then be read and de-duplicated twice.
+    above = F.coalesce(F.when(F.col("stock_code").isNotNull(), F.col("original_quantity")), F.lit(0)) > F.coalesce(F.col("cap"), F.lit(float("inf")))
+    return capped_lines(raw, q).filter(above).select(
         "invoice_no",
         "stock_code",
         "description",
@@ -240,12 +248,8 @@ def raw_line_issue_counts(raw: DataFrame, tx: DataFrame) -> DataFrame:
         F.count_if(issue == ISSUE_NON_POSITIVE).alias("non_positive"),
         F.count_if(issue.isNull()).alias("passing"),
     )
-    tx_counts = tx.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(F.col("is_bulk_anomaly")).alias("bulk_anomaly"),
-    )
-    kept = tx_counts.select("kept").scalar()
-    bulk = tx_counts.select("bulk_anomaly").scalar()
+    counts = tx.agg(F.struct(F.count(F.lit(1)).alias("kept"), F.count_if(F.col("is_bulk_anomaly")).alias("bulk"))).scalar()
+    kept, bulk = counts["kept"], counts["bulk"]
     return raw_counts.select(
         F.inline(
             F.array(

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even
+from shelfwise.operators.clustering import fit_centres
 from shelfwise.operators.joins import broadcast_bounded, join_per_key
 from shelfwise.session import ensure_checkpoint_dir
 
@@ -17,7 +14,6 @@ DEFAULT_K = 4
 DEFAULT_STARTS = 10
 DEFAULT_SEED = 42
 MAX_ITER = 300
-POINT_PARTITIONS = 32
 
 VIP, LOYAL, AT_RISK, OCCASIONAL = "vip", "loyal", "at_risk", "occasional"
 MEASURES = ("recency", "frequency", "monetary")
@@ -111,54 +107,24 @@ def scaled_rfm(rfm: DataFrame) -> DataFrame:
     return logs.select(*cols)
 
 
-def _assemble(scaled: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="features").transform(scaled)
-
+def fit_segments(scaled: DataFrame, k: int = DEFAULT_K, starts: int = DEFAULT_STARTS, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITER):
+    """Best of ``starts`` k-means fits (lowest within-segment sum of squares), the same for any partitioning.
 
-def fit_segments(scaled: DataFrame, k: int = DEFAULT_K, starts: int = DEFAULT_STARTS, seed: int = DEFAULT_SEED,
-                 partitions: int = POINT_PARTITIONS, max_iter: int = MAX_ITER):
-    """Best of ``starts`` MLlib k-means fits (lowest within-segment sum of squares).
-
-    The points are hash-partitioned by customer into a fixed number of
-    partitions and sorted within them, so the fit does not depend on how the
-    input arrived or on the cluster's size. A best fit that still moves after
-    ``max_iter`` passes is an error: its customers need not belong to their
-    nearest centre. Returns ``(model, points)`` with ``points`` persisted for reuse.
+    Returns ``(centres, points)``: the centres in ascending order, and the
+    customers with their coordinates ``at``, persisted for reuse.
     """
-    points = (
-        _assemble(scaled.select("customer_id", *Z_COLUMNS))
-        .repartition(partitions, "customer_id")
-        .sortWithinPartitions("customer_id")
-        .persist()
-    )
-    def fit(i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="features",
-                       predictionCol="raw_segment").fit(points)
-        return model.summary.trainingCost, i, model
+    points = scaled.select("customer_id", F.array(*Z_COLUMNS).alias("at")).persist()
+    centres = fit_centres(points, "customer_id", k, starts, seed, max_iter)
+    return sorted(tuple(float(x) for x in c) for c in centres), points
 
-    # The starts are independent jobs; submitting them from several threads
-    # lets the scheduler run them side by side. Ties keep the earliest start.
-    with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
-        fits = list(pool.map(fit, range(starts)))
-    _, _, best = min(fits, key=lambda f: (f[0], f[1]))
-    if best.summary.numIter >= max_iter:
-        raise RuntimeError(f"k-means did not settle within {max_iter} passes")
-    return best, points
 
+def assign_segments(centres, points: DataFrame) -> DataFrame:
+    """The segment of each customer: the number of the nearest centre, ties to the first."""
+    def distance(centre) -> Column:
+        return sum((F.get("at", F.lit(i)) - F.lit(x)) ** 2 for i, x in enumerate(centre))
 
-def assign_segments(model, points: DataFrame) -> DataFrame:
-    """Segment of each customer, renumbered 0..k-1 by ascending centre coordinates.
-
-    The renumbering table has at most k rows and is broadcast.
-    """
-    spark = points.sparkSession
-    centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    order = sorted(range(len(centers)), key=lambda i: centers[i])
-    renumber = spark.createDataFrame(
-        [(raw, new) for new, raw in enumerate(order)], "raw_segment int, segment int"
-    )
-    assigned = model.transform(points).select("customer_id", F.col("raw_segment").cast("int"))
-    return assigned.join(broadcast_bounded(renumber, len(centers)), "raw_segment").select("customer_id", "segment")
+    nearest = F.least(*[F.struct(distance(c).alias("d"), F.lit(i).alias("segment")) for i, c in enumerate(centres)]) if len(centres) > 1 else F.struct(F.lit(0).alias("segment"))
+    return points.select("customer_id", nearest["segment"].alias("segment"))
 
 
 def customer_segments(rfm: DataFrame, segments: DataFrame) -> DataFrame:

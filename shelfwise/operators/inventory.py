@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even
@@ -134,6 +134,57 @@ def place_orders(spark, path: str, orders: DataFrame) -> None:
     write_table(incoming, path, mode="append", partition_by=["count_day"])
 
 
+SERVICE_PCT = 95
+MIN_HISTORY_DAYS = 44
+
+
+def _sum_of_next_days(lead_time: int) -> list[float]:
+    """How much each of the last seven days, today first, weighs in the rolling forecast's sum over the lead time."""
+    weights = []
+    for day in range(7):
+        values = [float(i == 6 - day) for i in range(7)]
+        for _ in range(lead_time):
+            values.append(sum(values[-7:]) / 7)
+        weights.append(sum(values[7:]))
+    return weights
+
+
+def safety_stock_from_errors(series: DataFrame, lead_time: int = LEAD_TIME_DAYS, service_pct: int = SERVICE_PCT) -> DataFrame:
+    """Safety stock that would have covered the forecast's past errors, and how that rule did on later dates.
+
+    An error is what was sold in the lead time after a day beyond that day's
+    rolling forecast. The buffer is the error that ``service_pct`` percent of
+    one more than all errors do not exceed, which keeps the promise for a new
+    error drawn like the old ones. ``met_pct`` checks it: a buffer from the first
+    85% of the errors against the others, beside the usual formula's
+    (``formula_met_pct``). SKUs with too few errors for a buffer are left out.
+    """
+    by_day = Window.partitionBy("stock_code").orderBy("ds")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = by_day.rowsBetween(1, lead_time)
+    forecast = sum(w * F.lag("units", i).over(by_day) for i, w in enumerate(_sum_of_next_days(lead_time)))
+    days = series.select("stock_code", "ds", F.row_number().over(by_day).alias("day"), forecast.alias("forecast"), F.stddev_samp("units").over(upto).alias("spread"),
+                         F.when(F.count("units").over(ahead) == lead_time, F.sum("units").over(ahead)).alias("sold"))
+    known = (F.col("day") >= MIN_HISTORY_DAYS) & F.col("sold").isNotNull()
+    error = F.when(known, F.struct("ds", F.round(F.col("sold") - F.col("forecast"), 6).alias("error"), "spread"))
+    per_sku = days.groupBy("stock_code").agg(F.sort_array(F.collect_list(error)).alias("all"), F.max(F.struct("ds", "forecast"))["forecast"].alias("next")).withColumn(
+        "errors", F.size("all").cast("long")).withColumn("early", F.slice("all", F.lit(1), F.floor(F.col("errors") * 17 / 20).cast("int")))
+
+    def buffer(errors: Column) -> Column:
+        n = F.size(errors)
+        place = F.floor((service_pct * (n + 1) + 99) / 100).cast("int")
+        return F.when(place <= n, F.greatest(F.get(F.sort_array(errors["error"]), place - 1), F.lit(0.0)))
+
+    later = F.slice("all", F.size("early") + 1, F.size("all") + 1)["error"]
+    met = lambda limit: 100.0 * F.size(F.filter("later", lambda e: e <= limit)) / F.size("later")
+    found = per_sku.select("stock_code", "errors", "next", buffer(F.col("all")).alias("safety_stock"), buffer(F.col("early")).alias("early_buffer"),
+                           (SERVICE_Z * F.get("early", F.size("early") - 1)["spread"] * math.sqrt(lead_time)).alias("formula"), later.alias("later"))
+    checked = F.col("early_buffer").isNotNull()
+    return found.filter(F.col("safety_stock").isNotNull()).select(
+        "stock_code", "errors", "safety_stock", (F.col("safety_stock") + F.col("next")).alias("reorder_point"),
+        F.when(checked, met(F.col("early_buffer"))).alias("met_pct"), F.when(checked, met(F.col("formula"))).alias("formula_met_pct"))
+
+
 def latest_stock_counts(counts: DataFrame) -> DataFrame:
     """The latest count per SKU (ties to the larger count id), ignoring null figures.
 

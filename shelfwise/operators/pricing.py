@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even, week_end
+from shelfwise.session import ensure_checkpoint_dir
 
 MIN_WEEKS = 6
 MIN_PRICE_STD = 0.01
@@ -79,6 +80,36 @@ def price_elasticity(weekly: DataFrame, min_weeks: int = MIN_WEEKS, min_std: flo
     )
 
 
+def pooled_elasticity(weekly: DataFrame, min_std: float = MIN_PRICE_STD) -> DataFrame:
+    """Elasticity of every SKU, drawn towards the catalogue's mean the more, the less its own weeks tell.
+
+    A SKU with two weeks and some change of price has a slope of its own. The
+    slopes' spread beyond their own errors says how much SKUs truly differ; a
+    SKU's weight is that variance against the error of its slope. SKUs without a
+    slope get the mean. ``action`` and ``change_pct`` follow the usual thresholds.
+    """
+    y, x = F.log(F.greatest(F.col("units"), F.lit(1)).cast("double")), F.log(F.col("price"))
+    per_sku = weekly.groupBy("stock_code").agg(
+        F.count(F.lit(1)).alias("weeks"), F.stddev_samp("price").alias("_std"), F.regr_slope(y, x).alias("b"), F.regr_sxx(y, x).alias("s"),
+        (F.regr_syy(y, x) - F.try_divide(F.pow(F.regr_sxy(y, x), F.lit(2)), F.regr_sxx(y, x))).alias("r"))
+    ensure_checkpoint_dir(weekly.sparkSession)
+    has = (F.col("weeks") >= 2) & (F.col("_std") > min_std) & (F.col("s") > 0)
+    slopes = per_sku.select("stock_code", "weeks", *[F.when(has, F.col(c)).alias(c) for c in ("b", "s", "r")]).checkpoint()
+    with_slope = slopes.filter("b is not null")
+    total = with_slope.agg(F.struct(
+        F.count(F.lit(1)).alias("k"), (F.sum(F.col("s") * F.col("b")) / F.sum("s")).alias("mean"),
+        F.try_divide(F.sum(F.greatest("r", F.lit(0.0))), F.sum(F.col("weeks") - 2)).alias("error"))).scalar()
+    weight = F.try_divide(F.col("s"), total["error"])
+    spread = with_slope.agg(F.struct(
+        F.sum(weight * F.pow(F.col("b") - total["mean"], F.lit(2))).alias("q"), F.sum(weight).alias("w"), F.sum(weight * weight).alias("ww"))).scalar()
+    between = F.greatest(F.lit(0.0), F.coalesce(F.try_divide(spread["q"] - total["k"] + 1, spread["w"] - spread["ww"] / spread["w"]), F.lit(0.0)))
+    drawn = total["mean"] + (F.col("b") - total["mean"]) * F.try_divide(between, between + F.try_divide(F.lit(1.0), weight))
+    alone = (total["k"] == 1) | F.coalesce(total["error"] <= 0, F.lit(True))
+    found = slopes.select("stock_code", "weeks", F.col("b").alias("own_slope"), F.when(F.col("b").isNull(), total["mean"]).when(alone, F.col("b")).otherwise(drawn).alias("elasticity"))
+    action, change = price_action(half_even("elasticity", 2))
+    return found.withColumn("action", action).withColumn("change_pct", change)
+
+
 def average_prices(totals: DataFrame) -> DataFrame:
     """Line count and unweighted mean unit price per SKU of ``weekly_totals``, rounded half-even to 2 places."""
     per_sku = totals.groupBy("stock_code").agg(

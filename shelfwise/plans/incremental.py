@@ -1,83 +1,69 @@
 """Incremental cleaning: merge batches of raw lines into a cleaned-lines table.
 
-The table is kept as two append-only parts under one root:
-
-* ``lines``: distinct converted lines before capping. A merge appends the
-  batch's lines that are not there yet, comparing only against lines of the
-  SKUs the batch touches;
-* ``caps``: per-SKU caps, one row per SKU and merge. A merge recomputes the
-  caps of the SKUs it touches, from all of their lines, and appends them with
-  a higher version.
-
-Reading the table caps every line with its SKU's newest cap, so after any
-sequence of merges it equals a full clean of every row merged so far.
-Merging a batch again appends nothing new to ``lines`` and the same caps to
-``caps``, which leaves the table unchanged.
+The table is kept as append-only parts under one root:
+
+* ``lines``: distinct converted lines before capping, by day of sale. A merge
+  appends the batch's lines that are not there yet, and reads only the days
+  that the batch has lines of;
+* ``quantities``: how many of a merge's new lines of a SKU have each quantity.
+  Their sum over all merges gives every SKU's cap, so no line is read again;
+* ``merges``: the merges that are complete. What a merge that stopped half way
+  has written is ignored, and merging its batch again adds all of it.
+
+Reading the table caps every line with its SKU's cap, so after any sequence of
+merges it equals a full clean of every row merged so far.
 """
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import CAP_QUANTILE, apply_caps, distinct_lines, sku_caps
-from shelfwise.plans.store import read_table_or_empty, read_table_or_none, rows_near, write_table
+from shelfwise.operators.cleaning import CAP_QUANTILE, apply_caps, caps_from_counts, distinct_lines
+from shelfwise.plans.store import read_table_or_empty, rows_near, write_table
 from shelfwise.schema import CLEAN_COLUMNS, LINE_COLUMNS, LINE_SCHEMA
+from shelfwise.session import fresh_key
 
-
-# The lines table is partitioned by a hash bucket of the code, so a merge reads
-# only the buckets of the codes its batch touches.
-SKU_BUCKETS = 256
-_BUCKET = "sku_bucket"
+_DAY, _MERGE = "sale_day", "merge_id"
+_QUANTITIES = f"stock_code string, quantity long, cnt long, {_MERGE} string"
 
 
-def _bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn(_BUCKET, F.pmod(F.xxhash64("stock_code"), F.lit(SKU_BUCKETS)).cast("int"))
+def _complete(spark: SparkSession, root: str, table: DataFrame) -> DataFrame:
+    """The rows of complete merges."""
+    merges = read_table_or_empty(spark, f"{root}/merges", f"{_MERGE} string")
+    return table.join(merges.select(_MERGE), _MERGE, "left_semi")
 
 
-def _same_line(left: DataFrame, right: DataFrame):
-    return [left[c].eqNullSafe(right[c]) for c in LINE_COLUMNS]
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    empty = spark.createDataFrame([], LINE_SCHEMA).withColumn(_MERGE, F.lit("")).withColumn(_DAY, F.lit(None).cast("date"))
+    return read_table_or_empty(spark, f"{root}/lines", empty.schema)
 
 
-def merge_batch(spark: SparkSession, root: str, batch_raw: DataFrame, q: float = CAP_QUANTILE) -> None:
+def merge_batch(spark: SparkSession, root: str, batch_raw: DataFrame) -> None:
     """Merge one batch of raw lines; fails, writing nothing, when a kept line's date does not parse."""
-    batch = _bucket(distinct_lines(batch_raw)).persist()
+    merge = fresh_key()
+    batch = distinct_lines(batch_raw).withColumn(_DAY, F.to_date("invoice_ts")).persist()
     try:
-        batch.select(F.count(F.lit(1))).collect()  # applies the row rules and date checks before any write
-        touched = batch.select(_BUCKET, "stock_code").distinct()
-        existing = read_table_or_none(spark, f"{root}/lines")
-        if existing is None:
-            fresh = batch
-        else:
-            nearby = rows_near(existing, batch, _BUCKET)
-            fresh = batch.join(nearby, _same_line(batch, nearby), "left_anti")
-        write_table(fresh.select(*LINE_COLUMNS, _BUCKET), f"{root}/lines", mode="append", partition_by=[_BUCKET])
-        stored = read_table_or_none(spark, f"{root}/lines")
-        if stored is None:  # no batch has kept a line yet
+        if not batch.count():  # applies the row rules and date checks before any write
             return
-        lines = rows_near(stored, batch, _BUCKET)
-        affected = lines.join(touched, [lines[_BUCKET] == touched[_BUCKET],
-                                        lines["stock_code"].eqNullSafe(touched["stock_code"])], "left_semi")
-        version = time.time_ns()
-        caps = sku_caps(affected.select(*LINE_COLUMNS), q).filter(F.col("stock_code").isNotNull()).select(
-            "stock_code", "cap", F.lit(version).alias("version")
-        )
-        write_table(caps, f"{root}/caps", mode="append")
+        known = _complete(spark, root, rows_near(_lines(spark, root), batch, _DAY))
+        fresh = batch.join(known, [batch[c].eqNullSafe(known[c]) for c in (_DAY, *LINE_COLUMNS)], "left_anti")
+        write_table(fresh.select(*LINE_COLUMNS, F.lit(merge).alias(_MERGE), _DAY), f"{root}/lines", mode="append", partition_by=[_DAY])
     finally:
         batch.unpersist()
+    added = rows_near(_lines(spark, root), batch, _DAY).filter(F.col(_MERGE) == merge)
+    counts = added.groupBy("stock_code", "quantity").agg(F.count(F.lit(1)).alias("cnt")).withColumn(_MERGE, F.lit(merge))
+    write_table(counts, f"{root}/quantities", mode="append")
+    write_table(spark.createDataFrame([(merge,)], f"{_MERGE} string").coalesce(1), f"{root}/merges", mode="append")
+
+
+def merged_caps(spark: SparkSession, root: str, q: float = CAP_QUANTILE) -> DataFrame:
+    """Every SKU's cap over all lines merged so far, from the stored quantities alone."""
+    stored = _complete(spark, root, read_table_or_empty(spark, f"{root}/quantities", _QUANTITIES))
+    return caps_from_counts(stored.groupBy("stock_code", "quantity").agg(F.sum("cnt").alias("cnt")), q)
 
 
-def cleaned_table(spark: SparkSession, root: str) -> DataFrame:
+def cleaned_table(spark: SparkSession, root: str, q: float = CAP_QUANTILE) -> DataFrame:
     """The cleaned lines after all merges so far."""
-    lines = read_table_or_empty(spark, f"{root}/lines", LINE_SCHEMA).select(*LINE_COLUMNS)
-    caps = read_table_or_none(spark, f"{root}/caps")
-    if caps is None:
-        caps = spark.createDataFrame([], "stock_code string, cap double, version long")
-    newest = (
-        caps.withColumn("_r", F.row_number().over(Window.partitionBy("stock_code").orderBy(F.desc("version"))))
-        .filter(F.col("_r") == 1)
-        .select("stock_code", "cap")
-    )
-    return apply_caps(lines, newest).select(*CLEAN_COLUMNS)
+    lines = _complete(spark, root, _lines(spark, root)).select(*LINE_COLUMNS)
+    return apply_caps(lines, merged_caps(spark, root, q)).select(*CLEAN_COLUMNS)

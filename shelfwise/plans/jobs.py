@@ -7,14 +7,14 @@ A folder holds ``invoice_lines``, ``product_reviews``, ``stock_counts`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, baskets, cancellations, cleaning, customers, features, forecast, inventory, pricing, reviews, sales
+from shelfwise.operators import approx, baskets, cancellations, cleaning, costs, customers, features, forecast, inventory, pricing, recommend, reviews, sales, trailing
 from shelfwise.plans import analysis, stages
 from shelfwise.plans.store import materialize, read_table_or_empty, write_table
 from shelfwise.session import ensure_checkpoint_dir, fresh_key, stable_key, work_path
-from shelfwise.sources.tables import read_invoice_lines, read_lexicon, read_reviews, read_stock_counts
+from shelfwise.sources.tables import read_invoice_lines, read_lexicon, read_reviews, read_stock_counts, read_supplier_offers
 
 N_TOP = sales.DEFAULT_TOP_PRODUCTS
 HORIZON = forecast.DEFAULT_HORIZON
@@ -130,6 +130,13 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales(cleaned(spark, data_dir))
 
 
+def trailing_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers, products and orders of the last 7, 30 and 90 days, for every day, from stored daily summaries."""
+    path = work_path(spark, "daily_summaries", fresh_key())
+    trailing.add_daily_summaries(cleaned(spark, data_dir), path)
+    return trailing.trailing_distinct_counts(trailing.daily_summaries(spark, path))
+
+
 def daily_total_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_total_demand(cleaned(spark, data_dir))
 
@@ -244,16 +251,74 @@ def catalogue_inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order what counted stock lacks to its reorder point, for the whole catalogue, into a new orders table."""
-    path = work_path(spark, "purchase_orders", fresh_key())
+    """Order what counted stock lacks to its reorder point, for the whole catalogue.
+
+    Orders are kept in one table for each folder of input tables, so a stock
+    count is ordered for once, however often the job runs. Returns the orders
+    that the latest counts have led to.
+    """
+    path = work_path(spark, "purchase_orders", stable_key(data_dir))
     stock = inventory.latest_stock_counts(read_stock_counts(spark, data_dir))
     orders = inventory.purchase_orders(catalogue_inventory_plan(spark, data_dir), stock)
     inventory.place_orders(spark, path, orders)
-    return read_table_or_empty(spark, path, orders.schema).select(orders.columns)
+    placed = read_table_or_empty(spark, path, orders.schema).select(orders.columns)
+    return placed.join(stock.select("stock_code", "counted_at"), ["stock_code", "counted_at"], "left_semi").select(orders.columns)
+
+
+def safety_stock_from_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safety stock that covers 95% of each product's forecast errors, checked on later dates."""
+    return inventory.safety_stock_from_errors(sales.daily_sku_demand(cleaned(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- purchase costs
+
+def _cleaned_once(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    """The cleaned lines, stored for several uses, and the day of the latest one."""
+    tx = materialize(cleaned(spark, data_dir), work_path(spark, "cleaned_lines", fresh_key()))
+    return tx, tx.select(F.to_date(F.max("invoice_ts"))).scalar()
+
+
+def _rolling_plan(tx: DataFrame) -> DataFrame:
+    return stages.stock_policy(stages.catalogue_forecast(tx, HORIZON, stages.ROLLING_MEAN))
+
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross margin of each product and month, at the purchase cost of the day of sale."""
+    return costs.product_margin(cleaned(spark, data_dir), read_supplier_offers(spark, data_dir))
+
+
+def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted stock at today's purchase cost, what holding it costs a year, and what is tied up in overstock."""
+    tx, today = _cleaned_once(spark, data_dir)
+    stock = inventory.latest_stock_counts(read_stock_counts(spark, data_dir))
+    return costs.stock_valuation(stock, read_supplier_offers(spark, data_dir), _rolling_plan(tx), today)
+
+
+def supplier_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to order from: the cheapest supplier in time for each purchase order, or else the fastest."""
+    tx, today = _cleaned_once(spark, data_dir)
+    plan = _rolling_plan(tx).checkpoint()
+    orders = inventory.purchase_orders(plan, inventory.latest_stock_counts(read_stock_counts(spark, data_dir)))
+    return costs.supplier_recommendations(orders, read_supplier_offers(spark, data_dir), plan, today)
+
+
+def clearance_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that should sell each product's overstock in time, but not below purchase cost."""
+    tx, today = _cleaned_once(spark, data_dir)
+    plan = _rolling_plan(tx).checkpoint()
+    totals = pricing.weekly_totals(tx).checkpoint()
+    stock = inventory.latest_stock_counts(read_stock_counts(spark, data_dir))
+    valuation = costs.stock_valuation(stock, read_supplier_offers(spark, data_dir), plan, today)
+    return costs.clearance_prices(valuation, pricing.average_prices(totals), pricing.pooled_elasticity(pricing.weekly_prices(totals)), plan)
 
 
 # ---------------------------------------------------------------- pricing
 
+def pooled_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elasticity and price advice for every product; thinly sold ones lean on the whole catalogue."""
+    return pricing.pooled_elasticity(pricing.weekly_price_quantity(cleaned(spark, data_dir)))
+
+
 def weekly_price_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.weekly_price_quantity(cleaned(spark, data_dir))
 
@@ -334,6 +399,11 @@ def customer_segments_rule_based(spark: SparkSession, data_dir: str) -> DataFram
     return personas.join(share, "segment")
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each customer to buy next, learned from all customers' purchases."""
+    return recommend.product_recommendations(cleaned(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reviews
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,8 +171,8 @@ def customer_segments(rfm: DataFrame, k: int = customers.DEFAULT_K, starts: int
     """
     ensure_checkpoint_dir(rfm.sparkSession)
     scaled = customers.scaled_rfm(rfm)
-    model, points = customers.fit_segments(scaled, k, starts, seed)
-    assignment = customers.assign_segments(model, points).checkpoint()
+    centres, points = customers.fit_segments(scaled, k, starts, seed)
+    assignment = customers.assign_segments(centres, points).checkpoint()
     points.unpersist()
     segmented = customers.customer_segments(rfm, assignment)
     return CustomerSegments(rfm, scaled, assignment, segmented, customers.segment_personas(segmented))

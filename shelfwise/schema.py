@@ -74,6 +74,7 @@ REVIEW_SCHEMA = T.StructType(
 )
 REVIEW_COLUMNS = tuple(f.name for f in REVIEW_SCHEMA.fields)
 
+OFFER_COLUMNS = ("offer_id", "stock_code", "supplier", "valid_from", "unit_cost", "lead_days", "min_units")
 STOCK_COUNT_COLUMNS = ("count_id", "stock_code", "counted_at", "on_hand")
 LEXICON_COLUMNS = ("token", "kind", "valence")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schema import (
     LEXICON_COLUMNS,
+    OFFER_COLUMNS,
     RAW_COLUMNS,
     REVIEW_COLUMNS,
     STOCK_COUNT_COLUMNS,
@@ -45,6 +46,11 @@ def read_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stock_counts", STOCK_COUNT_COLUMNS)
 
 
+def read_supplier_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers' price offers."""
+    return read_table(spark, data_dir, "supplier_offers", OFFER_COLUMNS)
+
+
 def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment word list."""
     return read_table(spark, data_dir, "sentiment_words", LEXICON_COLUMNS)

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("invoice_lines", "product_reviews", "stock_counts", "sentiment_words")
+TABLES = ("invoice_lines", "product_reviews", "stock_counts", "supplier_offers", "sentiment_words")
 
 
 @pytest.fixture(scope="session")

@@ -18,6 +18,6 @@ def _scans(df) -> int:
 @pytest.mark.parametrize("name", ["clean_transactions", "quantity_caps", "top_products", "top_countries",
                                   "monthly_sales", "daily_total_demand", "daily_sku_demand",
                                   "weekly_price_quantity", "price_elasticity", "current_price",
-                                  "approx_top_products"])
+                                  "approx_top_products", "bulk_order_anomalies"])
 def test_raw_lines_are_read_once(spark, data_root, name):
     assert _scans(getattr(jobs, name)(spark, f"{data_root}/sf0.001")) == 1
