@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, baskets, cancellations, cleaning, costs, customers, features, forecast, inventory, pricing, recommend, reviews, sales, trailing
+from shelfwise.operators import approx, baskets, cancellations, cleaning, costs, customer_value, customers, features, forecast, inventory, pricing, recommend, reviews, sales, shop_forecast, trailing, unusual
 from shelfwise.plans import analysis, stages
 from shelfwise.plans.store import materialize, read_table_or_empty, write_table
 from shelfwise.session import ensure_checkpoint_dir, fresh_key, stable_key, work_path
@@ -96,6 +96,12 @@ def bulk_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.bulk_order_anomalies(read_invoice_lines(spark, data_dir))
 
 
+def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders by how unusual they are, to review fraud and entry errors that caps miss."""
+    lines = cleaning.distinct_lines(read_invoice_lines(spark, data_dir)).withColumnRenamed("quantity", "original_quantity")
+    return unusual.unusual_orders(lines)
+
+
 def invoice_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.invoice_date_check(read_invoice_lines(spark, data_dir))
 
@@ -214,6 +220,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.forecast_backtest(sales.daily_sku_demand(cleaned(spark, data_dir)), HORIZON)
 
 
+def consistent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two weeks of daily forecasts for every product, adding up to the shop's own forecast."""
+    return shop_forecast.consistent_forecasts(sales.daily_units(cleaned(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- inventory
 
 def inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,6 +415,12 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.product_recommendations(cleaned(spark, data_dir))
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's expected spend over the next 90 days, checked on the last 90."""
+    tx = materialize(cleaned(spark, data_dir), work_path(spark, "cleaned_lines", fresh_key()))
+    return customer_value.customer_value_forecast(tx)
+
+
 # ---------------------------------------------------------------- reviews
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
