@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import fresh_name, group_count
@@ -85,13 +85,9 @@ def shard_counts(expected: np.ndarray, shards: int, shard: int, seed: int) -> np
     return whole.astype(np.int64) + (draw.multinomial(count, left / left.sum()) if count else 0)
 
 
-def _slots(sources: DataFrame, block: int, seed: int, shard_blocks: int) -> DataFrame:
-    """For each output shard and source, the slots it drew, each with the block it takes.
-
-    One row for each source comes to the driver, never documents.
-    """
-    spark = sources.sparkSession
-    known = sorted((r for r in sources.collect() if r.source_size), key=lambda r: (r.source is None, r.source or ""))
+def _slots(spark: SparkSession, sources: list[Row], block: int, seed: int, shard_blocks: int) -> DataFrame:
+    """For each output shard and source, the slots it drew, each with the block it takes."""
+    known = sorted((r for r in sources if r.source_size), key=lambda r: (r.source is None, r.source or ""))
     names = [r.source for r in known]
     blocks = np.array([-(-r.source_size // block) for r in known], np.int64)
     passes = np.array([r.target // r.source_size for r in known])
@@ -117,7 +113,7 @@ def _slots(sources: DataFrame, block: int, seed: int, shard_blocks: int) -> Data
     last = F.col("begin") + F.col("n") - 1
     runs = dealt.select("source", F.explode(F.sequence("begin", last, F.lit(SLOTS_IN_RUN).cast("long"))).alias("low"), last.alias("last"), "blocks", "key", "shard")
     # A few rows here stand for many slots: a fixed number of partitions keeps them apart.
-    runs = runs.repartition(group_count(sources.sparkSession), "source", "shard", "low")
+    runs = runs.repartition(group_count(spark), "source", "shard", "low")
     slots = runs.select("source", F.explode(F.sequence("low", F.least("last", F.col("low") + SLOTS_IN_RUN - 1))).alias("slot"), "blocks", "key", "shard")
     return slots.mapInArrow(find, "source string, shard int, block long")
 
@@ -145,7 +141,8 @@ def draw_mix(rows: DataFrame, block: int, seed: int = 0, shard_blocks: int = SHA
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("held"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(F.col("source").alias("s"), F.col("bucket").alias("b"), F.coalesce(F.sum("held").over(before), F.lit(0)).alias("base"))
-    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    # One row for each source comes to the driver, never documents.
+    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))).collect()
     laid = (rows.withColumn("end", F.sum("size").over(own))
             .join(buckets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
             .withColumn("end", F.col("end") + F.col("base")).drop("s", "b", "base", "bucket"))
@@ -154,12 +151,12 @@ def draw_mix(rows: DataFrame, block: int, seed: int = 0, shard_blocks: int = SHA
     lies = laid.where("size > 0").select("source", "end", "size", F.explode(F.sequence(F.floor(begin / block), F.floor((F.col("end") - 1) / block))).alias("block"))
     first = F.greatest(F.lit(0), F.col("block") * block - F.col("end") + F.col("size"))
     last = F.least(F.col("size"), (F.col("block") + 1) * block - F.col("end") + F.col("size"))
-    uses = _slots(sources, block, seed, shard_blocks).groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(F.count("*").alias("times")).hint("merge")
+    uses = _slots(spark, sources, block, seed, shard_blocks).groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(F.count("*").alias("times")).hint("merge")
     parts = (lies.join(uses, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
              .groupBy(F.col("source").alias("s"), F.col("end").alias("e"))
              .agg(F.sort_array(F.collect_list(F.struct(first.alias("first"), (last - first).alias("n"), F.coalesce("times", F.lit(0)).alias("times")))).alias("parts"))).hint("merge")
     taken = F.aggregate(F.coalesce("parts", F.array()), F.lit(0).cast("long"), lambda held, p: held + p["n"] * p["times"])
-    totals = sources.select(F.col("source").alias("t"), "source_size", "target")
+    totals = spark.createDataFrame(sources, "t string, source_size long, target double")
     return (laid.join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("end") == F.col("e")) & (F.col("size") > 0), "left")
             .join(totals, F.col("source").eqNullSafe(F.col("t")))
             .select(*columns, "source_size", "target", taken.alias("taken"), "parts"))
