@@ -10,6 +10,8 @@ wherever a word or a run of words stands, in any task.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,21 +39,22 @@ def mix(h: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
 
 
-#: The powers in use. A plain dictionary, so that functions that need it can be sent to workers without this package.
-_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse modulo 2**64."""
-    if n not in _known_powers:
+    """The first ``n`` powers of the base and of its inverse modulo 2**64.
+
+    A Python worker keeps one table for all its tasks, outside the functions
+    that each task receives anew.
+    """
+    kept = sys.modules.setdefault("shelfwise_worker_state", types.ModuleType("shelfwise_worker_state"))
+    known = getattr(kept, "powers", None)
+    if known is None or len(known[0]) < n:
         both = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             steps = np.full(n, base, np.uint64)
             steps[0] = 1
             both.append(np.cumprod(steps, dtype=np.uint64))
-        _known_powers.clear()
-        _known_powers[n] = both[0], both[1]
-    return _known_powers[n]
+        known = kept.powers = both[0], both[1]
+    return known[0][:n], known[1][:n]
 
 
 def byte_values(buffer: np.ndarray) -> np.ndarray:
