@@ -54,7 +54,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents shuffled into 40 shards of equal row counts, with each one's size, checksum and place."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     text = F.coalesce("text", F.lit(""))
-    return shuffle_into_shards(docs, 40, ["doc_id", "text"]).select(
+    return shuffle_into_shards(docs, 40).select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -34,10 +34,12 @@ def with_next(table: DataFrame, id_column: str, columns: dict[str, str]) -> Data
     bounds = sorted(set(found or []))
     own = _bucket(F.col(key), bounds)
     firsts = sorted(tuple(r) for r in keyed.groupBy(own.alias("b")).agg(F.min(key)).collect())
-    # One entry for each range: its first id, and the range before it.
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    lent = F.get(F.lit([*before.values(), -1]), F.array_position(F.lit([*before, 0]), F.col(key)).cast("int") - 1)
-    is_first = F.array_contains(F.lit([first for _, first in firsts] or [0]), F.col(key))
+    # By range: its first id and the range before it. A range without rows is never looked up.
+    first_id, before = [0] * (len(bounds) + 1), [0] * (len(bounds) + 1)
+    for i, (b, first) in enumerate(firsts):
+        first_id[b], before[b] = first, firsts[i - 1][0]
+    is_first = F.get(F.lit(first_id), own) == F.col(key)
+    lent = F.get(F.lit(before), own)
     place = F.struct(own.alias(part), F.lit(False).alias(borrowed))
     copy = F.struct(lent.alias(part), F.lit(True).alias(borrowed))
     dealt = keyed.select("*", F.inline(F.when(is_first, F.array(place, copy)).otherwise(F.array(place))))

@@ -2,8 +2,8 @@
 
 How many rows each input partition gives to each shard is drawn first, from the
 hypergeometric distribution that a uniform permutation of all rows would follow.
-Each partition then permutes its rows and deals them out by these counts, the
-rows are exchanged once, and each shard permutes what it received.
+Each partition permutes its rows and deals them out by these counts, the rows are
+exchanged once, and each shard permutes what it received.
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import fresh_name
+from shelfwise.plans.store import materialize
+from shelfwise.session import fresh_key, work_path
 
+#: Rows of a shard that one task puts in order.
+GROUP_ROWS = 1 << 18
 _INDEX_BITS = 33
 
 
@@ -32,43 +36,72 @@ def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) ->
     return low + int(np.searchsorted(chance, rng.random() * chance[-1], side="right"))
 
 
+def _draw_all(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """:func:`hypergeometric` for many draws at once; NumPy's own takes counts below a billion."""
+    small = np.maximum(good, bad) < 10**9
+    found = np.zeros_like(good)
+    found[small] = rng.hypergeometric(good[small], bad[small], draws[small])
+    for i in np.flatnonzero(~small):
+        found[i] = hypergeometric(rng, int(good[i]), int(bad[i]), int(draws[i]))
+    return found
+
+
 def communication_matrix(rows: list[int], shards: list[int], seed: int) -> np.ndarray:
-    """Counts by input partition and shard, with the given sums; drawn as a uniform permutation would deal them."""
-    rng, left = np.random.default_rng(seed), list(shards)
-    matrix = np.zeros((len(rows), len(shards)), np.int64)
-    for i, draws in enumerate(rows):
-        others = sum(left)
-        for s, room in enumerate(left):
-            others -= room
-            matrix[i, s] = hypergeometric(rng, room, others, draws)
-            left[s] -= int(matrix[i, s])
-            draws -= int(matrix[i, s])
-    return matrix
-
-
-def shuffle_into_shards(table: DataFrame, shards: int, order_by: list, seed: int = 0) -> DataFrame:
+    """Counts by input partition and shard, with the given sums; drawn as a uniform permutation would deal them.
+
+    The partitions form a binary tree: each node splits what it gives to every
+    shard between its halves, and all nodes of a level are drawn together.
+    """
+    rng = np.random.default_rng(seed)
+    levels = [np.r_[rows, np.zeros((1 << max(len(rows) - 1, 0).bit_length()) - len(rows))].astype(np.int64)]
+    while len(levels[-1]) > 1:
+        levels.append(levels[-1].reshape(-1, 2).sum(axis=1))
+    dealt = np.array([shards], np.int64)
+    for sizes in reversed(levels[:-1]):
+        draws, others, left = sizes[::2].copy(), dealt.sum(axis=1), np.zeros_like(dealt)
+        for s in range(len(shards)):
+            others -= dealt[:, s]
+            left[:, s] = _draw_all(rng, dealt[:, s], others, draws)
+            draws -= left[:, s]
+        dealt = np.stack([left, dealt - left], axis=1).reshape(-1, len(shards))
+    return dealt[: len(rows)]
+
+
+def _attach(table: DataFrame, counts: DataFrame, on: list[str], numbers: int) -> DataFrame:
+    """``table`` joined with the ``numbers`` counts that the driver or an aggregate made; broadcast up to 32 MB."""
+    return table.join(F.broadcast(counts) if numbers * 8 <= 32 << 20 else counts, on)
+
+
+def shuffle_into_shards(table: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """``table`` with ``shard`` (from 0) and ``slot``, its place in the shard (from 0, without gaps).
 
-    Shard sizes differ by one row at most. ``order_by`` are columns that tell
-    rows apart; their hashes order the rows, and rows equal in all of them may
-    change places. The table is read twice and must come in the same partitions
-    both times, as a stored table does. One task sorts each shard, so choose
-    enough shards for one to fit a task's disk. Columns named ``shard`` and
-    ``slot`` are replaced. Nulls need no care.
+    Shard sizes differ by one row at most. The locally permuted rows are first
+    written to the shared work folder with their partition and place, so that
+    the counts hold for the rows dealt out later. A shard is put in order in
+    random groups of about ``GROUP_ROWS`` rows, one after the other, so no task
+    sorts a whole shard. Columns named ``shard`` and ``slot`` are replaced.
+    Nulls and repeated rows need no care.
     """
-    table = table.drop("shard", "slot")
-    part, index, bounds = (fresh_name(table, name) for name in ("part", "index", "bounds"))
-    counts = sorted(tuple(r) for r in table.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    spark, table = table.sparkSession, table.drop("shard", "slot")
+    row, part, group, bounds, begin = (fresh_name(table, name) for name in ("row", "part", "group", "bounds", "begin"))
+    local = table.withColumn(row, F.monotonically_increasing_id()).sortWithinPartitions(F.xxhash64(F.lit(seed), row))
+    stored = materialize(local.withColumn(row, F.monotonically_increasing_id()), work_path(spark, "shuffled", fresh_key()))
+    stored = stored.withColumn(part, F.shiftright(row, _INDEX_BITS).cast("int"))
+
+    counts = sorted(tuple(r) for r in stored.groupBy(part).count().collect())
     total = sum(n for _, n in counts)
     sizes = [total // shards + (s < total % shards) for s in range(shards)]
     ends = np.cumsum(communication_matrix([n for _, n in counts], sizes, seed), axis=1).tolist()
-    dealt = table.sparkSession.createDataFrame([(p, e) for (p, _), e in zip(counts, ends)], f"{part} int, {bounds} array<bigint>")
-
-    local = table.sortWithinPartitions(F.xxhash64(F.lit(seed), *order_by), *order_by).withColumn(index, F.monotonically_increasing_id())
-    local = local.withColumn(part, F.shiftright(index, _INDEX_BITS).cast("int")).withColumn(index, F.col(index).bitwiseAND((1 << _INDEX_BITS) - 1))
-    # One row for each input partition, with a count for each shard.
-    dealt = F.broadcast(dealt) if len(counts) * shards * 8 <= 32 << 20 else dealt
-    shard = F.size(F.filter(bounds, lambda end: end <= F.col(index)))
-    again = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed + 1), *order_by), *order_by)
-    return (local.join(dealt, part).withColumn("shard", shard).drop(bounds, part, index)
-            .withColumn("slot", (F.row_number().over(again) - 1).cast("long")))
+    dealt = spark.createDataFrame([(p, e) for (p, _), e in zip(counts, ends)], f"{part} int, {bounds} array<bigint>")
+    index = F.col(row).bitwiseAND((1 << _INDEX_BITS) - 1)
+    groups = -(-sizes[0] // GROUP_ROWS) or 1
+    again = F.xxhash64(F.lit(seed + 1), row)
+    placed = (_attach(stored, dealt, [part], len(counts) * shards)
+              .withColumn("shard", F.size(F.filter(bounds, lambda end: end <= index)))
+              .withColumn(group, F.pmod(again, F.lit(groups)).cast("int")).drop(bounds, part))
+
+    before = Window.partitionBy("shard").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    begins = placed.groupBy("shard", group).count().select("shard", group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(begin))
+    ranked = placed.withColumn("slot", F.row_number().over(Window.partitionBy("shard", group).orderBy(again)) - 1)
+    return (_attach(ranked, begins, ["shard", group], 3 * shards * groups)
+            .withColumn("slot", F.col("slot") + F.col(begin)).select(*table.columns, "shard", "slot"))
