@@ -24,6 +24,8 @@ from shelfwise.session import ensure_checkpoint_dir, fresh_key
 COMMITS = "_commits"
 CSV_RESULTS = ("inventory_plan", "pricing_plan", "segment_personas", "review_sentiment")
 JSON_RESULTS = ("cleaning_profile", "executive_summary")
+#: Stands for a quoted empty text while a CSV file is read; an empty value itself would become null.
+_EMPTY = "\ue000empty\ue000"
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -162,8 +164,9 @@ def export_results(tables: dict[str, DataFrame], output_root: str) -> DataFrame:
     for name in CSV_RESULTS + JSON_RESULTS:
         source = _save(tables[name], f"{run_dir}/_source/{name}")
         if name in CSV_RESULTS:
-            source.write.option("header", True).option("escape", '"').option("nullValue", "").option(
-                "emptyValue", '""'
+            # The writer would trim texts by default.
+            source.write.options(
+                header=True, escape='"', nullValue="", emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
             ).csv(f"{run_dir}/{name}")
             fmt = "csv"
         else:
@@ -191,7 +194,8 @@ def reload_results(spark: SparkSession, output_root: str) -> DataFrame:
         if name in CSV_RESULTS:
             back = spark.read.schema(source.schema).option("header", True).option("multiLine", True).option("escape", '"').option(
                 "nullValue", ""
-            ).option("emptyValue", "").option("enforceSchema", False).csv(f"{run_dir}/{name}")
+            ).option("emptyValue", _EMPTY).option("enforceSchema", False).csv(f"{run_dir}/{name}")
+            back = back.replace(_EMPTY, "")
         else:
             back = spark.read.schema(source.schema).json(f"{run_dir}/{name}")
         missing = source.exceptAll(back).select(F.count(F.lit(1))).scalar()
