@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from shelfwise.operators import cleaning, unusual
 from shelfwise.plans import jobs
+from shelfwise.sources.tables import read_invoice_lines
 
 
 def _scans(df) -> int:
@@ -21,3 +23,8 @@ def _scans(df) -> int:
                                   "approx_top_products", "bulk_order_anomalies"])
 def test_raw_lines_are_read_once(spark, data_root, name):
     assert _scans(getattr(jobs, name)(spark, f"{data_root}/sf0.001")) == 1
+
+
+def test_order_figures_read_lines_once(spark, data_root):
+    lines = cleaning.drop_copies(cleaning.passing_lines(read_invoice_lines(spark, f"{data_root}/sf0.001")))
+    assert _scans(unusual.order_figures(lines.withColumnRenamed("quantity", "original_quantity"))) == 1
