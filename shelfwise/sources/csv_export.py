@@ -27,6 +27,8 @@ EXPORT_HEADERS = {
 NUMERIC = {"quantity": "bigint", "unit_price": "double"}
 MISSING_TOKENS = ("", "NA")
 EXPORT_ENCODING = "ISO-8859-1"
+# A file is read by one task, since a quoted field may hold a line break; this many lines take about 40 MB.
+LINES_PER_FILE = 500_000
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -60,9 +62,11 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*cols)
 
 
-def write_sales_csv(raw: DataFrame, path: str, files: int | None = None) -> None:
+def write_sales_csv(raw: DataFrame, path: str, files: int | None = None, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write raw invoice lines as a Latin-1 CSV export with the standard header.
 
+    No file holds more than ``lines_per_file`` lines, however many a task writes.
+
     NaN prices and nulls become empty fields; characters Latin-1 cannot hold
     are written as '?' by the encoder.
     """
@@ -80,6 +84,7 @@ def write_sales_csv(raw: DataFrame, path: str, files: int | None = None) -> None
         out = out.coalesce(files)
     (
         out.write.option("header", True)
+        .option("maxRecordsPerFile", lines_per_file)
         .option("encoding", EXPORT_ENCODING)
         .option("escape", '"')
         .option("nullValue", "")
