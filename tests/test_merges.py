@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, customers, reviews
 from shelfwise.plans import incremental, jobs
@@ -28,6 +29,14 @@ def test_merge_after_a_batch_without_kept_lines(spark, first):
     assert_same_rows(incremental.cleaned_table(spark, root).toPandas(), whole.toPandas())
 
 
+def test_a_merge_moves_lines_once(spark):
+    lines = cleaning.passing_lines(raw_lines(spark, KEPT + KEPT)).withColumn("sale_day", F.to_date("invoice_ts"))
+    fresh = incremental.new_lines(lines, lines.where("invoice_no = '3'"), parts=4)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert [r.invoice_no for r in fresh.collect()] == ["4"]
+
+
 @pytest.mark.parametrize("first", [[], REJECTED])
 def test_stream_whose_first_files_keep_no_line(spark, first):
     source, root = tempfile.mkdtemp(), tempfile.mkdtemp() + "/lines"
