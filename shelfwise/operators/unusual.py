@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import CODE_KEYS, with_code_keys
+from shelfwise.operators.cleaning import CODE_KEYS, CODE_SALTS, with_code_keys
 from shelfwise.operators.joins import SALT, broadcast_bounded, join_per_key
 from shelfwise.operators.recommend import numbered
 from shelfwise.session import ensure_checkpoint_dir
@@ -47,7 +47,7 @@ def order_figures(lines: DataFrame) -> DataFrame:
     usual = coded.groupBy("_code").agg((F.sum("p") / F.count("p")).alias("usual_p"), (F.sum("q") / F.count("q")).alias("usual_q"))
     usual = usual.withColumn("_null_code", F.explode(F.array(F.lit(False), F.lit(True))))
     # Every code has its means. An inner join would add null checks to the lines alone, which would then be read twice.
-    compared = join_per_key(coded, usual, CODE_KEYS, "left", salt_columns=["invoice_no"])
+    compared = join_per_key(coded, usual, CODE_KEYS, "left", CODE_SALTS, salt_columns=["invoice_no"])
     away = lambda own, mean: F.sum(F.round(F.col(own) - F.col(mean)).cast("long")) / F.count(F.lit(1)) / _PARTS
     per_order = compared.groupBy("invoice_no").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("original_quantity") * F.col("unit_price")).cast("decimal(38,4)").alias("order_value"),
