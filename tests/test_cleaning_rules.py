@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import cleaning
+from shelfwise.operators import cleaning, sales
 from tests.rows import raw_lines
 
 
@@ -117,3 +117,12 @@ def test_caps_match_a_brute_force_quantile_on_random_skus(spark):
         r = got[code]
         assert (r.n_lines, r.max_quantity, r.anomalies) == (n, top, above), code
         assert r.cap == pytest.approx(cap, rel=1e-12, abs=1e-9), code
+
+
+def test_products_rank_alike_by_counts_and_by_cleaned_lines(spark):
+    # made-up sales: copies, a bulk order above the cap, a code with two descriptions and lines without a code
+    rows = [{"invoice_no": str(n), "quantity": 1 + n % 3, "stock_code": "AB"[n % 2], "description": f" D{n % 3} "} for n in range(60)]
+    rows += [rows[0], rows[1], {"invoice_no": "90", "stock_code": "A", "quantity": 5000}, {"invoice_no": "91", "stock_code": None, "quantity": 9000}]
+    raw = raw_lines(spark, rows)
+    ranked = sales.top_products(cleaning.described_units(raw), 15).collect()
+    assert ranked == sales.top_products(cleaning.clean_transactions(raw), 15).collect() and len(ranked) == 7
