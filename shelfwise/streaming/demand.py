@@ -21,10 +21,10 @@ from shelfwise.streaming import feeds
 _FORECASTS = f"stock_code string, step int, ds date, forecast_units double, baseline_units double, {feeds.BATCH} long"
 
 
-def forecast_batch(batch: DataFrame, batch_id: int, root: str, horizon: int = forecast.DEFAULT_HORIZON) -> None:
+def forecast_batch(batch: DataFrame, batch_id: int, root: str, horizon: int = forecast.DEFAULT_HORIZON, n_lines: int | None = None) -> None:
     """Add a batch's lines to the totals, and forecast the products it touched."""
     spark = batch.sparkSession
-    feeds.process_line_batch(batch, batch_id, root)
+    feeds.process_line_batch(batch, batch_id, root, n_lines)
     written = read_table_or_none(spark, f"{root}/forecasts")
     if written is not None and not written.filter(F.col(feeds.BATCH) == batch_id).isEmpty():
         return
@@ -39,7 +39,7 @@ def forecast_batch(batch: DataFrame, batch_id: int, root: str, horizon: int = fo
 def run_demand_forecast(spark: SparkSession, source_folder: str, root: str, available_now: bool = True, max_files_per_trigger: int | None = None):
     """Forecast demand from the invoice-line feed into ``root``; rerunning resumes from the checkpoint."""
     raw = feeds.stream_table(spark, source_folder, "invoice_lines", RAW_SCHEMA, max_files_per_trigger)
-    return feeds._run(feeds.clean_line_stream(raw), lambda batch, batch_id: forecast_batch(batch, batch_id, root), f"{root}/_checkpoint", available_now)
+    return feeds.run_on_clean_lines(raw, lambda lines, batch_id, n_lines: forecast_batch(lines, batch_id, root, n_lines=n_lines), f"{root}/_checkpoint", available_now)
 
 
 def streamed_forecasts(spark: SparkSession, root: str) -> DataFrame:
