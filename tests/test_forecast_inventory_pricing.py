@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import features, forecast, inventory, pricing, sales
-from shelfwise.operators.boosting import BoostedTrees, BoostParams
+from shelfwise.operators.boosting import BoostedTrees, BoostParams, fit_together, predict_each
 from tests.rows import daily_series, raw_lines
 from shelfwise.operators import cleaning
 
@@ -91,6 +91,34 @@ def test_boosted_output_shape_and_holdout_invariance(spark):
     assert hold == hold2
 
 
+def test_models_fitted_together_equal_models_fitted_alone():
+    rng = np.random.default_rng(3)
+    data = [(rng.integers(0, 40, (n, 9)).astype(float), rng.integers(0, 90, n).astype(float)) for n in (25, 140, 300, 140)]
+    models, rows = fit_together(data), rng.integers(0, 40, (4, 9)).astype(float)
+    for (X, y), together, row, own in zip(data, models, rows, predict_each(models, rows)):
+        alone = BoostedTrees().fit(X, y)
+        assert np.array_equal(alone.predict(X), together.predict(X)) and alone.predict(row)[0] == own
+
+
+def test_series_are_fitted_whole_however_rows_arrive(spark, monkeypatch):
+    several = [daily_series(spark, f"S{i}", START, [5 + (d * (i + 2)) % 11 for d in range(50 + 9 * i)]) for i in range(5)]
+    feats = [features.forecast_features(s).checkpoint() for s in several]
+    alone = {tuple(r) for f in feats for r in forecast.model_forecast(forecast.boosted_model_output(f)).collect()}
+    monkeypatch.setattr(forecast, "MODELS_AT_ONCE", 1)
+    monkeypatch.setattr(forecast, "MODEL_PARTITIONS_PER_CORE", 0)
+    together = feats[0].union(feats[1]).union(feats[2]).union(feats[3]).union(feats[4])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        rows = forecast.model_forecast(forecast.boosted_model_output(together)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(rows) == 5 * 14 and {tuple(r) for r in rows} == alone
+
+
 def _plan(spark, mean, std, f, stock=None):
     stats = spark.createDataFrame([("S", mean, std)], "stock_code string, mean_units double, std_units double")
     summary = spark.createDataFrame([("S", "DESC", f)], "stock_code string, description string, avg_daily_forecast double")
