@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, forecast, sales
 from shelfwise.operators.customer_value import customer_value_forecast
+from shelfwise.plans import jobs
+from shelfwise.session import fresh_key, work_path
 from shelfwise.operators.shop_forecast import consistent_forecasts
 from shelfwise.operators.unusual import unusual_orders
 from shelfwise.streaming import demand
@@ -102,3 +104,12 @@ def test_streamed_forecasts_do_not_depend_on_batches(spark):
     before = sorted(map(tuple, demand.streamed_forecasts(spark, root).collect()))
     demand.run_demand_forecast(spark, source, root)
     assert sorted(map(tuple, demand.streamed_forecasts(spark, root).collect())) == before
+
+
+def test_value_forecast_stores_only_the_columns_it_reads(spark, tmp_path, monkeypatch):
+    raw_lines(spark, [{"invoice_date": f"1/{day}/2024 9:00"} for day in range(1, 9)]).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    key = fresh_key()
+    monkeypatch.setattr(jobs, "fresh_key", lambda: key)
+    assert jobs.customer_value_forecast(spark, str(tmp_path)).count() == 1
+    stored = spark.read.parquet(work_path(spark, "cleaned_lines", key))
+    assert set(stored.columns) == {"customer_id", "invoice_no", "invoice_ts", "revenue"}
